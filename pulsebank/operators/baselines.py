@@ -48,10 +48,12 @@ def baseline_versions(baselines: DataFrame) -> DataFrame:
         .select("customer_id", "computed_at", "b.*")
     )
     w = Window.partitionBy("customer_id").orderBy("computed_at")
-    cp_objects = F.filter(F.map_values("counterparts_json"), lambda v: F.ltrim(v).startswith("{"))
-    return best.withColumn("valid_to", F.lead("computed_at").over(w)).withColumn(
-        "has_counterparts", F.coalesce(F.size(cp_objects) > 0, F.lit(False))
-    )
+    if "counterparts_json" in best.columns:
+        cp_objects = F.filter(F.map_values("counterparts_json"), lambda v: F.ltrim(v).startswith("{"))
+        has_cp = F.coalesce(F.size(cp_objects) > 0, F.lit(False))
+    else:
+        has_cp = F.lit(False)
+    return best.withColumn("valid_to", F.lead("computed_at").over(w)).withColumn("has_counterparts", has_cp)
 
 
 def attach_version(events: DataFrame, versions: DataFrame, payload: list, only=None) -> DataFrame:

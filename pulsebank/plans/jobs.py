@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from ..config import ALL_TOPICS, BASELINE_TOPIC, CDC_TOPICS
 from ..functions import rules as R
+from ..functions import trend as TR
 from ..operators import baselines as BL
+from ..operators import builder as B
+from ..operators import market as MK
+from ..operators import monitoring as MON
+from ..operators import scoring as SC
+from ..operators import stats as ST
 from ..operators import timeline as TL
 from ..sources import cdc as CDC
 from ..sources import decode as D
+from ..sources import sinks as SK
 from ..sources.topics import TopicSet
 from . import profile as PF
 
@@ -395,3 +402,214 @@ def decisions_frame(spark: SparkSession, root: str) -> DataFrame:
 def decide(spark: SparkSession, root: str) -> DataFrame:
     """Highest urgency and, independently, highest next action of every hot event."""
     return decisions_frame(spark, root).select(*KEY, "patterns", "urgency", "next_action")
+
+
+# ----------------------------------------------------------------------------- reports
+
+# As-of date of the registered baseline-builder jobs: the end of the replayed period.
+AS_OF = "2026-04-01T00:00:00Z"
+# Thresholds of the registered market and trend tests (the rules leave them to the caller).
+SPREAD_THRESHOLD_BPS = 200.0
+MIN_SLOPE_RATIO = 0.10
+
+
+def pattern_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events and customers per day and pattern code."""
+    return MON.pattern_daily_counts(patterns_frame(spark, root))
+
+
+def banker_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Daily customers whose events call for a banker, with their strongest decision."""
+    return MON.banker_worklist(decisions_frame(spark, root))
+
+
+def large_outflow_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Unusually large outflows against the baseline's 90-day minimum, with the decision."""
+    ts = _ts(spark, root)
+    return MON.large_outflow_alerts(ts.decoded("transactions"), ts.decoded(BASELINE_TOPIC))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate outflow-size percentiles per month and category."""
+    return ST.amount_quantiles(_ts(spark, root).decoded("transactions"))
+
+
+def approx_distinct_counterparts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct counterparts per customer and month."""
+    return ST.distinct_counterparts(_ts(spark, root).decoded("transactions"))
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return B.history(_ts(spark, root).decoded("transactions"))
+
+
+def baseline_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Signed-amount statistics over 30, 90, 180 and 365 days before the as-of date."""
+    return B.window_stats(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def baseline_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bucket sums before the as-of date, with slopes."""
+    return B.trends(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def baseline_category_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Category and channel maps of the baseline as of the as-of date."""
+    return B.category_maps(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def baseline_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Income, distinct counterparts and cold-start flag as of the as-of date."""
+    return B.summary(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def counterpart_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve-month history per customer and counterpart."""
+    return B.counterpart_profiles(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring and subscription counterparts."""
+    return B.recurring_payments(_history(spark, root), B.as_of_ms(AS_OF))
+
+
+def build_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's baseline record in the baseline topic format."""
+    return B.build_baselines(_ts(spark, root).decoded("transactions"), AS_OF)
+
+
+def trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares slopes of each baseline record's bucket sums."""
+    b = _ts(spark, root).decoded(BASELINE_TOPIC)
+    return b.select(
+        "customer_id",
+        "computed_at",
+        "record_partition",
+        "record_offset",
+        TR.linear_slope("w30_weekly_sums").alias("slope_w30"),
+        TR.linear_slope("w90_monthly_sums").alias("slope_w90"),
+        TR.linear_slope("w180_monthly_sums").alias("slope_w180"),
+    )
+
+
+def accumulation_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Steady-accumulation test of each baseline record's six monthly buckets."""
+    b = _ts(spark, root).decoded(BASELINE_TOPIC)
+    return b.select(
+        "customer_id",
+        "computed_at",
+        "record_partition",
+        "record_offset",
+        TR.accumulation_valid("w180_monthly_sums", "estimated_monthly_income", MIN_SLOPE_RATIO).alias("valid"),
+        TR.accumulation_deviations("w180_monthly_sums").alias("deviations"),
+    )
+
+
+def market_context(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of the market context record."""
+    return MK.market_context(_ts(spark, root).decoded("market_data"))
+
+
+def market_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Falling-rate and spread-stress flags per market context version."""
+    return MK.market_flags(market_context(spark, root), SPREAD_THRESHOLD_BPS)
+
+
+def market_attach(spark: SparkSession, root: str) -> DataFrame:
+    """Market context in force at every hot event."""
+    hot = _hot(spark, root).select(*KEY)
+    cols = ["ecb_rate", "ecb_delta", "ecb_direction", "spread", "irs_10y", "inflation"]
+    return MK.market_attach(hot, market_context(spark, root), cols).select(*KEY, *cols)
+
+
+def score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring request of every hot event."""
+    return SC.score_request(patterns_frame(spark, root)).select(*KEY, "request")
+
+
+def score_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every hot event scored by the in-process pattern scorer."""
+    req = SC.score_request(patterns_frame(spark, root)).select(*KEY, "patterns", "request")
+    return SC.score_events(req, SC.PatternScorer()).drop("request")
+
+
+def score_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring with failures and time-outs turned into UNKNOWN / TIMEOUT, never dropped."""
+    req = SC.score_request(patterns_frame(spark, root)).select(*KEY, "patterns", "request")
+    scored = SC.score_events(req, SC.FaultyScorer(SC.PatternScorer()), timeout_s=0.1, max_in_flight=16)
+    return SC.decide_scored(scored).drop("request")
+
+
+def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every hot event as an output-topic message."""
+    return SK.encode_events(_hot(spark, root))
+
+
+PROFILE_SNAPSHOT = [
+    "balance",
+    "balance_delta",
+    "segment",
+    "active_pattern",
+    "clv",
+    "has_mortgage",
+    "has_investments",
+    "w7_sum",
+    "w7_count",
+    "w90_avg_amt",
+    "estimated_monthly_income",
+    "mortgage_views",
+    "investment_views",
+    "wire_count",
+    "share",
+    "session_delta",
+    "push_ignore_streak",
+    "credit_line_usage_pct",
+    "days_past_due",
+    "is_cold_start",
+]
+
+
+def enriched_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Feature row with patterns, market context, scores and decision for every hot event."""
+    p = patterns_frame(spark, root)
+    ctx = market_context(spark, root)
+    p = MK.market_attach(p, ctx, ["ecb_rate", "ecb_delta", "ecb_direction", "spread", "irs_10y", "inflation"])
+    scored = SC.score_events(SC.score_request(p), SC.PatternScorer())
+    return SC.decide_scored(scored)
+
+
+def enrich_events_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The full batch job: one enriched record per hot event."""
+    e = enriched_frame(spark, root)
+    return e.select(
+        *KEY,
+        "patterns",
+        "intent_class",
+        "risk_score",
+        "opportunity_score",
+        "urgency",
+        "next_action",
+        *PROFILE_SNAPSHOT,
+        "ecb_rate",
+        "spread",
+    )
+
+
+def encode_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched event as an output-topic message keyed by customer id."""
+    return SK.encode_enriched(enriched_frame(spark, root), PROFILE_SNAPSHOT)
+
+
+def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time profile after every hot event, from all inputs."""
+    p = full_profile(spark, root, with_counterparts=False)
+    return p.drop("description", "ts_known")
+
+
+def customer_profile_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every customer after its last hot event."""
+    p = profile_snapshots(spark, root)
+    last = p.groupBy("customer_id").agg(
+        F.max_by(F.struct(*[c for c in p.columns if c != "customer_id"]), F.struct("ts", "event_kind", "event_id", "record_partition", "record_offset")).alias("p")
+    )
+    return last.select("customer_id", "p.*")
