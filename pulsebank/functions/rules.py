@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from ..config import ACTION_ORDER, ACTION_TABLE, DEFAULT_RULES, URGENCY_ORDER, WIRE_CHANNELS, RuleConfig
 from .parse import half_up
 
-EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _one(cond: Column, code: Column | str) -> Column:
     code = F.lit(code) if isinstance(code, str) else code
-    return F.when(F.coalesce(cond, F.lit(False)), F.array(code)).otherwise(EMPTY)
+    return F.when(F.coalesce(cond, F.lit(False)), F.array(code)).otherwise(_empty())
 
 
 def _up(pct: float) -> float:
@@ -166,7 +168,7 @@ def i17_card_exhaustion(r: RuleConfig = DEFAULT_RULES) -> Column:
     codes = F.transform(
         hits, lambda c: F.concat(F.lit("I-17:"), c["card_id"], F.lit(":"), half_up(days(c)).cast("string"), F.lit("d"))
     )
-    return F.when(F.col("w7_sum") > 0, codes).otherwise(EMPTY)
+    return F.when(F.col("w7_sum") > 0, codes).otherwise(_empty())
 
 
 def i18_large_outflow(r: RuleConfig = DEFAULT_RULES) -> Column:
@@ -302,7 +304,7 @@ RULE_BY_NAME = dict(RULES)
 def detect_patterns(r: RuleConfig = DEFAULT_RULES, extra: list[Column] | None = None) -> Column:
     """All codes in rule order without later duplicates; empty for a cold-start profile."""
     codes = F.array_distinct(F.concat(*[fn(r) for _, fn in RULES], *(extra or [])))
-    return F.when(F.col("is_cold_start"), EMPTY).otherwise(codes)
+    return F.when(F.col("is_cold_start"), _empty()).otherwise(codes)
 
 
 def pattern_code(p: Column) -> Column:

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RECORD_ORDER = F.struct("record_ts", "record_partition", "record_offset")
+
+def _record_order():
+    return F.struct("record_ts", "record_partition", "record_offset")
 
 
 def baseline_latest(baselines: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def baseline_versions(baselines: DataFrame) -> DataFrame:
     best = (
         baselines.where(F.col("computed_at") > F.timestamp_millis(F.lit(0)))
         .groupBy("customer_id", "computed_at")
-        .agg(F.max_by(F.struct(*cols), _RECORD_ORDER).alias("b"))
+        .agg(F.max_by(F.struct(*cols), _record_order()).alias("b"))
         .select("customer_id", "computed_at", "b.*")
     )
     w = Window.partitionBy("customer_id").orderBy("computed_at")
