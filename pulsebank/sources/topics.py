@@ -32,7 +32,19 @@ def stream_raw(spark: SparkSession, root: str, topic: str, max_files_per_trigger
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return D.raw_records(reader.parquet(topic_path(root, topic)))
+    return D.raw_records(reader.parquet(_stream_path(spark, topic_path(root, topic))))
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A streaming file source watches a folder; a replay kept as a single file is watched
+    through a one-file pattern on its folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    head, _, name = path.rpartition("/")
+    return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
 class TopicSet:
