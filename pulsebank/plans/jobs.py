@@ -16,6 +16,7 @@ from ..functions import rules as R
 from ..functions import trend as TR
 from ..operators import baselines as BL
 from ..operators import builder as B
+from ..operators import learning as LRN
 from ..operators import market as MK
 from ..operators import monitoring as MON
 from ..operators import scoring as SC
@@ -613,3 +614,19 @@ def customer_profile_latest(spark: SparkSession, root: str) -> DataFrame:
         F.max_by(F.struct(*[c for c in p.columns if c != "customer_id"]), F.struct("ts", "event_kind", "event_id", "record_partition", "record_offset")).alias("p")
     )
     return last.select("customer_id", "p.*")
+
+
+def learn_intent_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Train the intent scorer on 70% of customers; accuracy on both splits next to the
+    accuracy of always answering the most frequent label."""
+    ts = _ts(spark, root)
+    prof = PF.build_profile(**ts.profile_inputs("transactions", "app_events", BASELINE_TOPIC))
+    # The labelled rows feed several passes (fit, two evaluations): cut the lineage once,
+    # into the cluster's checkpoint folder, so the profile is computed a single time.
+    rows = LRN.labelled_rows(prof, ts.decoded("customers")).checkpoint()
+    train, test = LRN.split(rows)
+    model = LRN.fit_intent_model(train)
+    top = LRN.majority_label(train)
+    return LRN.evaluate_with_baseline(model, train, "train", top).unionByName(
+        LRN.evaluate_with_baseline(model, test, "held_out", top)
+    )
