@@ -464,16 +464,21 @@ def counterpart_matches(profile: DataFrame, baselines: DataFrame) -> DataFrame:
             "first_seen_date",
         ).alias("cp"),
     )
-    usable = F.col("counterpart_token").isNotNull() & ~F.col("counterpart_token").rlike(r"^\s*$")
-    is_txn = F.col("event_kind") == "TRANSACTION"
-    txn = profile.where(is_txn & usable & F.col("cp_version").isNotNull())
-    rest = profile.where(~(is_txn & usable & F.col("cp_version").isNotNull())).withColumn(
-        "cp", F.lit(None).cast(entries.schema["cp"].dataType)
+    usable = (
+        (F.col("event_kind") == "TRANSACTION")
+        & F.col("counterpart_token").isNotNull()
+        & ~F.col("counterpart_token").rlike(r"^\s*$")
+        & F.col("cp_version").isNotNull()
+    )
+    # Rows that cannot match get a join key of their own (never a token), so they spread
+    # over the shuffle instead of piling up on a null key, and the profile is joined once.
+    own_key = F.concat(F.lit("\u0000"), F.col("event_kind"), F.col("record_partition").cast("string"), F.lit("/"), F.col("record_offset").cast("string"))
+    keyed = profile.withColumn("_j_token", F.when(usable, F.col("counterpart_token")).otherwise(own_key)).withColumn(
+        "_j_version", F.when(usable, F.col("cp_version")).otherwise(F.timestamp_millis(F.lit(0)))
     )
     cond = (
-        (txn["customer_id"] == entries["_cp_customer"])
-        & (txn["cp_version"] == entries["_cp_version"])
-        & (txn["counterpart_token"] == entries["_cp_token"])
+        (keyed["customer_id"] == entries["_cp_customer"])
+        & (keyed["_j_version"] == entries["_cp_version"])
+        & (keyed["_j_token"] == entries["_cp_token"])
     )
-    joined = txn.join(entries, cond, "left").drop("_cp_customer", "_cp_version", "_cp_token")
-    return joined.unionByName(rest)
+    return keyed.join(entries, cond, "left").drop("_cp_customer", "_cp_version", "_cp_token", "_j_token", "_j_version")
