@@ -205,7 +205,7 @@ def side_rows(
         )
     if cards is not None:
         rows.append(
-            cards.where(F.col("card_id").isNotNull()).select(
+            cards.select(
                 *base(cards, "CARD", "card_id"),
                 F.col("card_id").alias("c_card_id"),
                 F.col("card_token").alias("c_card_token"),

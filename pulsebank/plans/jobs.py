@@ -220,7 +220,7 @@ def crm_state(spark: SparkSession, root: str) -> DataFrame:
         F.col("crm_clv").alias("clv"),
         "has_manager",
         "avg_session_s",
-        "push_ignore_streak",
+        F.col("crm_push_ignore_streak").alias("push_ignore_streak"),
     )
 
 

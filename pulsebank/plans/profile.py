@@ -300,7 +300,9 @@ def build_profile(
         )
         .over(wl)
         .alias("_acct_list"),
-        F.collect_list(F.when(F.col("event_kind") == "CARD", card_struct)).over(wl).alias("_card_list"),
+        F.collect_list(F.when((F.col("event_kind") == "CARD") & F.col("c_card_id").isNotNull(), card_struct))
+        .over(wl)
+        .alias("_card_list"),
         F.last("_sig_list", ignorenulls=True).over(wl).alias("_recent"),
         F.max(lift).over(we).alias("_lift_max"),
         F.count(F.when(from_app, F.lit(1))).over(we).alias("from_app_count"),
@@ -399,6 +401,7 @@ def _derive(hot: DataFrame, cats: list[str], rules: RuleConfig) -> DataFrame:
         F.coalesce(crm["clv"], F.lit(0.0)).alias("crm_clv"),
         F.coalesce(crm["has_manager"], F.lit(False)).alias("has_manager"),
         F.coalesce(crm["avg_session_s"], F.lit(0)).alias("avg_session_s"),
+        F.coalesce(crm["push_ignore_streak"], F.lit(0)).alias("crm_push_ignore_streak"),
         F.coalesce(F.col("loan_c.credit_line_usage_pct"), F.lit(0.0)).alias("credit_line_usage_pct"),
         F.coalesce(F.col("loan_c.days_past_due"), F.lit(0)).alias("days_past_due"),
         F.coalesce(F.col("loan_c.avg_payment_delay_days"), F.lit(0)).alias("avg_payment_delay_days"),

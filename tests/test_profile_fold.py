@@ -202,8 +202,6 @@ def fold(data):
         rows.append(dict(r, kind="APP", eid=r["event_id"], t=ms(r["event_ts"]) or 0, known=r["event_ts"] is not None))
     for k, kind, idc in [("acc", "ACCOUNT", "account_id"), ("crm", "CRM", "profile_id"), ("loan", "LOAN", "loan_id"), ("card", "CARD", "card_id"), ("cust", "CUSTOMER", "customer_id")]:
         for r in data[k]:
-            if kind == "CARD" and r["card_id"] is None:
-                continue
             rows.append(dict(r, kind=kind, eid=r[idc], t=ms(r["record_ts"]), known=True))
     versions = {}
     for b in data["base"]:
@@ -215,7 +213,7 @@ def fold(data):
             versions[key] = b
     out = {}
     for c in sorted({r["customer_id"] for r in rows}):
-        tl = sorted((r for r in rows if r["customer_id"] == c), key=lambda r: (r["t"], KIND_RANK[r["kind"]], r["eid"], 0, r["record_offset"]))
+        tl = sorted((r for r in rows if r["customer_id"] == c), key=lambda r: (r["t"], KIND_RANK[r["kind"]], r["eid"] is not None, r["eid"] or "", 0, r["record_offset"]))
         hot_known = [r["t"] for r in tl if r["kind"] in ("TRANSACTION", "APP") and r["known"]]
         anchor = min(hot_known) if hot_known else None
         vlist = sorted(v for (cc, v) in versions if cc == c)
@@ -251,7 +249,7 @@ def fold(data):
                     segclv = (r["segment"], float(r["clv_score"] or 0))
                 elif kind == "LOAN":
                     loan = r
-                elif kind == "CARD":
+                elif kind == "CARD" and r["card_id"] is not None:
                     st = cards.setdefault(r["card_id"], {"limit": None, "used": None, "billing": None})
                     st.update(token=r["card_token"], type=r["card_type"], status=r["status"])
                     for f, src in (("limit", "plafond_limit"), ("used", "plafond_used"), ("billing", "billing_cycle_day")):
@@ -374,6 +372,7 @@ def fold(data):
                 credit_line_usage_pct=float(loan["credit_line_usage_pct"] or 0) if loan else 0.0,
                 days_past_due=(loan["days_past_due"] or 0) if loan else 0,
                 last_app_ts=last_app,
+                crm_push_ignore_streak=((crm["push_ignore_streak"] or 0) if crm else 0),
                 last_update_ts=last_update,
                 recent=recent[-10:],
                 cards=sorted(
@@ -407,7 +406,7 @@ def test_feature_row_matches_sequential_fold(spark, seed):
         "counterparts_7d", "wire_count", "from_app_count", "share", "screens_avg", "mortgage_views", "investment_views",
         "push_ignore_streak", "session_delta", "essential", "exploratory", "commercial", "feature_counts", "applied",
         "crm_segment", "has_mortgage", "has_manager", "push_opt_in", "segment", "clv", "active_pattern",
-        "credit_line_usage_pct", "days_past_due",
+        "credit_line_usage_pct", "days_past_due", "crm_push_ignore_streak",
     ]
     for key, exp in expected.items():
         row = got[key]
