@@ -38,6 +38,15 @@ def _value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def _parse_once(raw: DataFrame, parsed: Column) -> DataFrame:
+    """Add the parsed record as ``_j``, evaluated once per record.
+
+    The parse is produced by a generator (one-element ``inline``), which the optimizer does
+    not inline into later filters and projections; a plain column would be copied into every
+    expression that reads it and the JSON parsed again for each field."""
+    return raw.select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
+
+
 def _convert(c: Column, kind: str) -> Column:
     if kind == "str":
         return c
@@ -60,10 +69,7 @@ def _convert(c: Column, kind: str) -> Column:
 
 def _with_outcome_cdc(raw: DataFrame, topic: str) -> DataFrame:
     fields = S.CDC_FIELDS[topic]
-    parsed = raw.withColumn(
-        "_j",
-        F.from_json(_value_text(), S.cdc_json_schema(topic), {"columnNameOfCorruptRecord": "_corrupt"}),
-    )
+    parsed = _parse_once(raw, F.from_json(_value_text(), S.cdc_json_schema(topic), {"columnNameOfCorruptRecord": "_corrupt"}))
     after = F.col("_j.after")
     key_json = next(f for f, out, _ in fields if out == S.KEY_FIELD[topic])
     time_fields = [f for f, _, k in fields if k == "time"]
@@ -118,10 +124,7 @@ def quarantine_cdc(raw: DataFrame, topic: str) -> DataFrame:
 
 
 def _with_outcome_baselines(raw: DataFrame) -> DataFrame:
-    parsed = raw.withColumn(
-        "_j",
-        F.from_json(_value_text(), S.baseline_json_schema(), {"columnNameOfCorruptRecord": "_corrupt"}),
-    )
+    parsed = _parse_once(raw, F.from_json(_value_text(), S.baseline_json_schema(), {"columnNameOfCorruptRecord": "_corrupt"}))
     outcome = (
         F.when(F.col("value").isNull(), "tombstone")
         .when(
