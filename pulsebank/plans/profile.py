@@ -19,6 +19,7 @@ Semantics follow the reference profile:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,12 +80,16 @@ def _contains_any(c: Column, parts) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def _wl() -> Window:
-    return Window.partitionBy("customer_id").orderBy(*TL.ORDER).rowsBetween(U, C)
-
-
-def _we() -> Window:
-    return Window.partitionBy("customer_id", "epoch").orderBy(*TL.ORDER).rowsBetween(U, C)
+def _card_states(card_rows: DataFrame) -> DataFrame:
+    """Card rows with the card's full state after them: limit, used amount and billing day
+    keep their last known value when an update leaves them out.  Card rows are a few per
+    customer, so this small window runs before they join the timeline."""
+    w = Window.partitionBy("customer_id", "c_card_id").orderBy("ts", "event_id", "record_partition", "record_offset").rowsBetween(U, C)
+    return (
+        card_rows.withColumn("c_limit", F.last("c_limit", True).over(w))
+        .withColumn("c_used", F.last("c_used", True).over(w))
+        .withColumn("c_billing_day", F.last("c_billing_day", True).over(w))
+    )
 
 
 def build_timeline(
@@ -99,7 +104,7 @@ def build_timeline(
 ) -> DataFrame:
     """Timeline rows with the baseline version in force attached to hot rows."""
     hot = TL.hot_events(transactions, app_events)
-    sides = TL.side_rows(accounts, crm_profiles, loans, cards, customers)
+    sides = [_card_states(s) if "c_card_id" in s.columns else s for s in TL.side_rows(accounts, crm_profiles, loans, cards, customers)]
     tl = TL.timeline(hot, sides)
     for name, dtype in SIDE_FIELDS.items():
         if name not in tl.columns:
@@ -146,6 +151,65 @@ def build_timeline(
     return tl
 
 
+# Chunk of the null-time hot events: they come first on the timeline and belong to epoch 0.
+NULL_CHUNK = -(1 << 62)
+
+
+def _order() -> Column:
+    return F.struct(*TL.ORDER)
+
+
+def _w_chunk(*extra: str, frame=(U, C)) -> Window:
+    return Window.partitionBy("customer_id", "chunk", *extra).orderBy(*TL.ORDER).rowsBetween(*frame)
+
+
+def _w_prefix() -> Window:
+    """Over a customer's chunk summaries: every earlier chunk."""
+    return Window.partitionBy("customer_id").orderBy("chunk").rowsBetween(U, -1)
+
+
+def _last_by(value: Column, present: Column | None = None) -> Column:
+    """Aggregate: the value of the chunk's last row (in timeline order) where it is set."""
+    present = value.isNotNull() if present is None else present
+    return F.max_by(value, F.when(present, _order()))
+
+
+def _tail(arr: Column, n: int) -> Column:
+    """Last ``n`` elements of an array (all of them when shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - (n - 1), F.lit(1)), n)
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute a round once: it feeds both its chunk summaries and the next round.
+
+    The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which cuts the
+    lineage and survives lost executors; the (customer, chunk) partitioning is kept, so the
+    next round neither reshuffles the rows nor recomputes this one.  Without a checkpoint
+    folder the round is persisted instead and rebuilt from lineage if an executor is lost."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fold_accounts(rows: Column, start: Column) -> Column:
+    """Balance offset after the active account rows: a row sets the balance to its own
+    value only while the balance is exactly zero, i.e. adds its value to the offset."""
+    return F.aggregate(
+        rows,
+        start,
+        lambda off, a: F.when(a["T"] + off == 0, (off + a["bal"]).cast("decimal(28,2)")).otherwise(off),
+    )
+
+
+def _screens_fold(values: Column, start: Column) -> Column:
+    return F.aggregate(
+        values,
+        start,
+        lambda acc, n: F.when(acc == 0, n.cast("double")).otherwise(F.lit(0.9) * acc + F.lit(0.1) * n),
+    )
+
+
 def build_profile(
     transactions: DataFrame,
     app_events: DataFrame,
@@ -162,178 +226,289 @@ def build_profile(
 
     ``baselines`` are decoded baselines with ``counterparts_json`` kept.  ``feature_categories``
     lists the feature-category spellings to count in ``feature_counts`` (the three known ones
-    by default)."""
+    by default).
+
+    The timeline is cut into chunks: a customer's 7-day epochs (side updates by their own
+    time; null-time events in a chunk of their own that comes first).  Rows are exchanged
+    once, hash-partitioned by (customer, chunk), so even a customer with a large share of all
+    events is spread over many tasks.  Every running value is computed inside the chunk and
+    completed with a *prefix* from the customer's earlier chunks: a per-chunk summary
+    (one row per customer and chunk, aggregated where the rows already are), a window over
+    those few summaries, and a join back on (customer, chunk).  Values that depend on other
+    running values take three such rounds."""
     tl = build_timeline(transactions, app_events, accounts, crm_profiles, loans, cards, customers, baselines)
-    wl, we = _wl(), _we()
     amount0 = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
-    is_txn, is_app = F.col("is_txn"), F.col("is_app")
-    is_wire = is_txn & F.col("channel").isin(*WIRE_CHANNELS)
+    is_txn, is_app, is_hot = F.col("is_txn"), F.col("is_app"), F.col("is_hot")
+    kind = F.col("event_kind")
     x = F.abs(amount0)
     w90_avg = F.col("b_w90_avg_amt")
-
-    # Epoch anchor: first timed hot event of the customer.
-    anchor = F.min(F.when(F.col("is_hot") & F.col("ts_known"), F.col("t_ms"))).over(Window.partitionBy("customer_id"))
-    tl = tl.withColumn("anchor_ms", anchor)
-    epoch = (
-        F.when(F.col("is_hot") & ~F.col("ts_known"), F.lit(0).cast("bigint"))
-        .when(F.col("anchor_ms").isNull(), F.lit(0).cast("bigint"))
-        .otherwise(F.floor((F.col("t_ms") - F.col("anchor_ms")) / F.lit(EPOCH_MS)).cast("bigint"))
+    zero_dec = F.lit(0).cast("decimal(18,2)")
+
+    # Epoch anchor: first timed hot event of the customer (a small aggregate joined back).
+    anchors = tl.where(is_hot & F.col("ts_known")).groupBy("customer_id").agg(F.min("t_ms").alias("anchor_ms"))
+    tl = tl.join(anchors, "customer_id", "left")
+    chunk = (
+        F.when(is_hot & ~F.col("ts_known"), F.lit(NULL_CHUNK))
+        .when(F.col("anchor_ms").isNull(), F.lit(0))
+        .otherwise(F.floor((F.col("t_ms") - F.col("anchor_ms")) / F.lit(EPOCH_MS)))
+        .cast("bigint")
     )
     sig = is_txn & (
         ((w90_avg > 0) & (x.cast("double") > F.lit(rules.significant_factor) * w90_avg))
         | F.col("merchant_category").isin(*rules.sensitive_categories)
     )
     tl = (
-        tl.withColumn("epoch", epoch)
-        .withColumn("is_wire", F.coalesce(is_wire, F.lit(False)))
+        tl.withColumn("chunk", chunk)
+        .withColumn("epoch", F.when(F.col("chunk") == NULL_CHUNK, F.lit(0).cast("bigint")).otherwise(F.col("chunk")))
+        .withColumn("is_wire", F.coalesce(is_txn & F.col("channel").isin(*WIRE_CHANNELS), F.lit(False)))
         .withColumn("is_sig", F.coalesce(sig, F.lit(False)))
         .withColumn("amount0", amount0)
     )
 
     cats = list(dict.fromkeys(list(FEATURE_CATEGORIES) + list(feature_categories or [])))
     fc = F.col("feature_category")
-    wv = Window.partitionBy("customer_id", "b_version", "merchant_category").orderBy(*TL.ORDER).rowsBetween(U, C)
-    wb = Window.partitionBy("customer_id", "b_version").orderBy(*TL.ORDER)
-    wsig = Window.partitionBy("customer_id", "is_sig").orderBy(*TL.ORDER).rowsBetween(-(rules.significant_keep - 1), 0)
-    wcard = Window.partitionBy("customer_id", "c_card_id").orderBy(*TL.ORDER).rowsBetween(U, C)
     outflow = is_txn & (F.col("amount") < 0)
-
-    # Stage 1: running values that read only the row's own columns.
-    s1 = [
-        F.sum(F.when(is_txn, F.col("amount0")).otherwise(F.lit(0).cast("decimal(18,2)"))).over(wl).alias("running_sum"),
-        F.last("crm", ignorenulls=True).over(wl).alias("crm_c"),
-        F.last("loan", ignorenulls=True).over(wl).alias("loan_c"),
-        F.last(F.when((F.col("event_kind") == "CUSTOMER") & F.col("cust_active"), F.col("cust")), ignorenulls=True)
-        .over(wl)
-        .alias("cust_c"),
-        F.last(
-            F.when(F.col("event_kind") == "CRM", F.struct(F.col("crm.segment").alias("segment"), F.col("crm.clv").alias("clv"))).when(
-                (F.col("event_kind") == "CUSTOMER") & F.col("cust_active"),
-                F.struct(F.col("cust.segment").alias("segment"), F.col("cust.clv").alias("clv")),
-            ),
-            ignorenulls=True,
-        )
-        .over(wl)
-        .alias("segclv_c"),
-        F.last(
-            F.when(F.col("event_kind") == "CRM", F.col("crm.push_ignore_streak")).when(
-                is_app & F.coalesce(F.col("is_push_opened"), F.lit(False)), F.lit(0)
-            ),
-            ignorenulls=True,
-        )
-        .over(wl)
-        .alias("push_streak_c"),
-        F.last(F.when(is_app, F.col("t_ms")), ignorenulls=True).over(wl).alias("last_app_ms"),
-        F.last(F.when(is_app, F.col("ts")), ignorenulls=True).over(wl).alias("last_app_ts"),
-        F.last(F.when(~F.col("is_hot"), F.col("t")), ignorenulls=True).over(wl).alias("last_update_ts"),
-        F.max(F.when(F.col("is_hot") & F.col("b_has_counterparts"), F.col("b_version"))).over(wl).alias("cp_version"),
-        F.row_number().over(wb).alias("_rn_version"),
-        # 7-day epoch statistics of absolute amounts.
-        F.sum(F.when(is_txn, x)).over(we).alias("_w7_sum_dec"),
-        F.count(F.when(is_txn, F.lit(1))).over(we).alias("w7_count"),
-        F.sum(F.when(is_txn, x.cast("double") * x.cast("double"))).over(we).alias("_w7_sum_sq"),
-        F.max(F.when(is_txn, x)).over(we).alias("_w7_max"),
-        F.count(
-            F.when(is_txn & (w90_avg > 0) & (x.cast("double") > F.lit(2.0) * w90_avg), F.lit(1))
-        ).over(we).alias("w7_above_2x"),
-        F.array_sort(F.collect_set(F.when(is_txn, F.col("counterpart_token"))).over(we)).alias("counterparts_7d"),
-        F.count(F.when(F.col("is_wire"), F.lit(1))).over(we).alias("_wire_c"),
-        F.count(F.when(is_app & _contains_any(F.col("screen_name"), MORTGAGE_SCREENS), F.lit(1)))
-        .over(we)
-        .alias("mortgage_views"),
-        F.count(F.when(is_app & _contains_any(F.col("screen_name"), INVESTMENT_SCREENS), F.lit(1)))
-        .over(we)
-        .alias("investment_views"),
-        F.collect_list(F.when(is_app, F.coalesce(F.col("screens_visited_n").cast("int"), F.lit(1)))).over(we).alias(
-            "_screens"
-        ),
-        F.sum(F.when(outflow, F.abs(F.col("amount")))).over(wv).alias("_cat_sum"),
-        F.count(F.when(outflow, F.lit(1))).over(wv).alias("_cat_cnt"),
-        F.when(
-            F.col("is_sig"),
-            F.collect_list(
-                F.struct(
-                    F.col("ts").alias("ts"),
-                    x.cast("double").alias("abs_amount"),
-                    F.col("merchant_category").alias("category"),
-                    F.col("channel").alias("channel"),
-                )
-            ).over(wsig),
-        ).alias("_sig_list"),
-        F.last("c_limit", ignorenulls=True).over(wcard).alias("_card_limit"),
-        F.last("c_used", ignorenulls=True).over(wcard).alias("_card_used"),
-        F.last("c_billing_day", ignorenulls=True).over(wcard).alias("_card_billing"),
-    ]
-    s1 += [
-        F.count(F.when(is_app & (fc == c), F.lit(1))).over(wl).alias(f"_fc_{i}") for i, c in enumerate(cats)
-    ]
-    tl = tl.select("*", *s1)
-
-    # Stage 2: values that read stage-1 results.
-    applied = F.col("is_hot") & F.col("b_version").isNotNull() & (F.col("_rn_version") == 1)
-    wire_before = F.col("_wire_c") - F.when(F.col("is_wire"), 1).otherwise(0)
-    lift = F.when(applied, F.coalesce(F.col("b_wire_total"), F.lit(0)) - wire_before)
-    gap_s = F.expr("(t_ms - last_app_ms) div 1000")
-    from_app = F.col("is_wire") & F.col("last_app_ms").isNotNull() & (gap_s <= rules.p05_app_gap_s)
-    dur = F.coalesce(F.col("session_duration_s"), F.lit(0))
-    avg_s = F.coalesce(F.col("crm_c.avg_session_s"), F.lit(0))
-    sd_val = F.when(is_app & (dur > 0) & (avg_s > 0), (dur - avg_s).cast("double") / avg_s * F.lit(100.0))
+    is_crm = kind == "CRM"
+    active_cust = (kind == "CUSTOMER") & F.col("cust_active")
+    opened = is_app & F.coalesce(F.col("is_push_opened"), F.lit(False))
+    w1, w1x = _w_chunk(), _w_chunk(frame=(U, -1))
+    segclv = F.when(is_crm, F.struct(F.col("crm.segment").alias("segment"), F.col("crm.clv").alias("clv"))).when(
+        active_cust, F.struct(F.col("cust.segment").alias("segment"), F.col("cust.clv").alias("clv"))
+    )
+    push = F.when(is_crm, F.col("crm.push_ignore_streak")).when(opened, F.lit(0))
+    sig_struct = F.struct(
+        F.col("ts").alias("ts"),
+        x.cast("double").alias("abs_amount"),
+        F.col("merchant_category").alias("category"),
+        F.col("channel").alias("channel"),
+    )
     card_struct = F.struct(
         F.col("c_card_id").alias("card_id"),
         F.col("c_card_type").alias("card_type"),
         F.col("c_status").alias("status"),
         F.col("c_card_token").alias("card_token"),
-        F.coalesce(F.col("_card_limit"), F.lit(0).cast("decimal(18,2)")).alias("plafond_limit"),
-        F.coalesce(F.col("_card_used"), F.lit(0).cast("decimal(18,2)")).alias("plafond_used"),
-        F.col("_card_billing").alias("billing_cycle_day"),
+        F.coalesce(F.col("c_limit"), zero_dec).alias("plafond_limit"),
+        F.coalesce(F.col("c_used"), zero_dec).alias("plafond_used"),
+        F.col("c_billing_day").alias("billing_cycle_day"),
     )
-    s2 = [
-        applied.alias("applied"),
-        F.collect_list(
-            F.when(
-                (F.col("event_kind") == "ACCOUNT") & (F.col("acct_status") == "active"),
-                F.struct(
-                    F.col("running_sum").alias("T"),
-                    F.coalesce(F.col("acct_balance"), F.lit(0).cast("decimal(18,2)")).alias("bal"),
-                ),
-            )
-        )
-        .over(wl)
-        .alias("_acct_list"),
-        F.collect_list(F.when((F.col("event_kind") == "CARD") & F.col("c_card_id").isNotNull(), card_struct))
-        .over(wl)
-        .alias("_card_list"),
-        F.last("_sig_list", ignorenulls=True).over(wl).alias("_recent"),
-        F.max(lift).over(we).alias("_lift_max"),
-        F.count(F.when(from_app, F.lit(1))).over(we).alias("from_app_count"),
-        from_app.alias("from_app"),
-        F.coalesce(F.last(sd_val, ignorenulls=True).over(wl), F.lit(0.0)).alias("session_delta"),
+    mort = is_app & _contains_any(F.col("screen_name"), MORTGAGE_SCREENS)
+    inv = is_app & _contains_any(F.col("screen_name"), INVESTMENT_SCREENS)
+    screen_n = F.coalesce(F.col("screens_visited_n").cast("int"), F.lit(1))
+
+    # ---- round 1: running values inside the chunk that read only the rows themselves.
+    r1 = [
+        F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).over(w1).alias("_T_in"),
+        F.last("crm", True).over(w1).alias("_crm_in"),
+        F.last("loan", True).over(w1).alias("_loan_in"),
+        F.last(F.when(active_cust, F.col("cust")), True).over(w1).alias("_cust_in"),
+        F.last(segclv, True).over(w1).alias("_segclv_in"),
+        F.last(push, True).over(w1).alias("_push_in"),
+        F.max(F.when(is_app, F.col("t_ms"))).over(w1).alias("_lapp_ms_in"),
+        F.max(F.when(is_app, F.col("ts"))).over(w1).alias("_lapp_ts_in"),
+        F.max(F.when(~is_hot, F.col("t"))).over(w1).alias("_lupd_in"),
+        F.max(F.when(is_hot & F.col("b_has_counterparts"), F.col("b_version"))).over(w1).alias("_cpv_in"),
+        F.max(F.when(is_hot, F.col("b_version"))).over(w1x).alias("_pver_in"),
+        F.sum(F.when(is_txn, x)).over(w1).alias("_s_in"),
+        F.count(F.when(is_txn, F.lit(1))).over(w1).alias("_n_in"),
+        F.sum(F.when(is_txn, x.cast("double") * x.cast("double"))).over(w1).alias("_sq_in"),
+        F.max(F.when(is_txn, x)).over(w1).alias("_mx_in"),
+        F.count(F.when(is_txn & (w90_avg > 0) & (x.cast("double") > F.lit(2.0) * w90_avg), F.lit(1))).over(w1).alias("_ab_in"),
+        F.collect_set(F.when(is_txn, F.col("counterpart_token"))).over(w1).alias("_cps_in"),
+        F.count(F.when(F.col("is_wire"), F.lit(1))).over(w1).alias("_wc_in"),
+        F.count(F.when(mort, F.lit(1))).over(w1).alias("_mv_in"),
+        F.count(F.when(inv, F.lit(1))).over(w1).alias("_iv_in"),
+        F.collect_list(F.when(is_app, screen_n)).over(w1).alias("_scr_in"),
+        F.sum(F.when(outflow, F.abs(F.col("amount")))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_s_in"),
+        F.count(F.when(outflow, F.lit(1))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_n_in"),
+        F.when(
+            F.col("is_sig"),
+            F.collect_list(sig_struct).over(_w_chunk("is_sig", frame=(-(rules.significant_keep - 1), 0))),
+        ).alias("_sig_row"),
+        F.collect_list(F.when((kind == "CARD") & F.col("c_card_id").isNotNull(), card_struct)).over(w1).alias("_cards_in"),
     ]
-    tl = tl.select("*", *s2)
-
-    # Stage 3: balance, wire share and the balance 30 days ago.
-    fold = F.aggregate(
-        "_acct_list",
-        F.lit(0).cast("decimal(28,2)"),
-        lambda off, a: F.when(a["T"] + off == 0, (off + a["bal"]).cast("decimal(28,2)")).otherwise(off),
+    r1 += [F.count(F.when(is_app & (fc == c), F.lit(1))).over(w1).alias(f"_fc{i}_in") for i, c in enumerate(cats)]
+    t1 = _materialize(tl.select("*", *r1).withColumn("_sig_in", F.last("_sig_row", True).over(w1)))
+
+    # Summaries per (customer, chunk): the chunk's totals and its last values.
+    epoch_struct = F.struct(
+        F.sum(F.when(is_txn, x)).alias("s"),
+        F.count(F.when(is_txn, F.lit(1))).alias("n"),
+        F.sum(F.when(is_txn, x.cast("double") * x.cast("double"))).alias("sq"),
+        F.max(F.when(is_txn, x)).alias("mx"),
+        F.count(F.when(is_txn & (w90_avg > 0) & (x.cast("double") > F.lit(2.0) * w90_avg), F.lit(1))).alias("ab"),
+        F.collect_set(F.when(is_txn, F.col("counterpart_token"))).alias("cps"),
+        F.count(F.when(F.col("is_wire"), F.lit(1))).alias("wc"),
+        F.count(F.when(mort, F.lit(1))).alias("mv"),
+        F.count(F.when(inv, F.lit(1))).alias("iv"),
+        F.max_by(_screens_fold(F.col("_scr_in"), F.lit(0.0)), _order()).alias("scr"),
+    )
+    s1 = t1.groupBy("customer_id", "chunk").agg(
+        F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).alias("T"),
+        _last_by(F.col("crm")).alias("crm"),
+        _last_by(F.col("loan")).alias("loan"),
+        _last_by(F.when(active_cust, F.col("cust"))).alias("cust"),
+        _last_by(segclv).alias("segclv"),
+        _last_by(push).alias("push"),
+        F.max(F.when(is_app, F.col("t_ms"))).alias("lapp_ms"),
+        F.max(F.when(is_app, F.col("ts"))).alias("lapp_ts"),
+        F.max(F.when(~is_hot, F.col("t"))).alias("lupd"),
+        F.max(F.when(is_hot & F.col("b_has_counterparts"), F.col("b_version"))).alias("cpv"),
+        F.max(F.when(is_hot, F.col("b_version"))).alias("ver"),
+        _last_by(F.col("_sig_row")).alias("sig"),
+        F.max_by(F.col("_cards_in"), _order()).alias("cards"),
+        epoch_struct.alias("e"),
+        *[F.count(F.when(is_app & (fc == c), F.lit(1))).alias(f"fc{i}") for i, c in enumerate(cats)],
+    )
+    wp = _w_prefix()
+    null_chunk_before = F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.col("e")), True).over(wp))
+    p1 = s1.select(
+        "customer_id",
+        "chunk",
+        F.sum("T").over(wp).alias("_T_p"),
+        F.last("crm", True).over(wp).alias("_crm_p"),
+        F.last("loan", True).over(wp).alias("_loan_p"),
+        F.last("cust", True).over(wp).alias("_cust_p"),
+        F.last("segclv", True).over(wp).alias("_segclv_p"),
+        F.last("push", True).over(wp).alias("_push_p"),
+        F.max("lapp_ms").over(wp).alias("_lapp_ms_p"),
+        F.max("lapp_ts").over(wp).alias("_lapp_ts_p"),
+        F.max("lupd").over(wp).alias("_lupd_p"),
+        F.max("cpv").over(wp).alias("_cpv_p"),
+        F.max("ver").over(wp).alias("_ver_p"),
+        _tail(F.flatten(F.collect_list(F.coalesce("sig", F.array().cast(t1.schema["_sig_row"].dataType))).over(wp)), rules.significant_keep).alias("_sig_p"),
+        F.flatten(F.collect_list("cards").over(wp)).alias("_cards_p"),
+        null_chunk_before.alias("_e_p"),
+        *[F.sum(f"fc{i}").over(wp).alias(f"_fc{i}_p") for i in range(len(cats))],
     )
-    balance = (F.col("running_sum") + fold).cast("decimal(20,2)")
-    tl = tl.withColumn("balance", balance).withColumn(
-        "wire_count", F.col("_wire_c") + F.greatest(F.lit(0), F.coalesce(F.col("_lift_max"), F.lit(0)))
+    # Category spend since the applied baseline: earlier chunks' outflows of the same
+    # version and category, keyed by version|category per (customer, chunk).
+    cat_key = F.concat_ws("|", F.unix_micros("b_version").cast("string"), F.col("merchant_category"))
+    cat_null_key = F.concat_ws("|", F.lit("-"), F.col("merchant_category"))
+    cat_rows = t1.where(is_txn & F.col("merchant_category").isNotNull()).withColumn(
+        "_ck", F.when(F.col("b_version").isNotNull(), cat_key).otherwise(cat_null_key)
     )
-    prior = F.col("balance") - F.when(is_txn, F.col("amount0")).otherwise(F.lit(0).cast("decimal(18,2)"))
+    cat_chunks = cat_rows.groupBy("customer_id", "_ck", "chunk").agg(
+        F.sum(F.when(outflow, F.abs("amount"))).alias("s"), F.count(F.when(outflow, F.lit(1))).alias("n")
+    )
+    wck = Window.partitionBy("customer_id", "_ck").orderBy("chunk").rowsBetween(U, -1)
+    cat_prefix = (
+        cat_chunks.select("customer_id", "chunk", "_ck", F.sum("s").over(wck).alias("s"), F.sum("n").over(wck).alias("n"))
+        .where(F.col("n").isNotNull())
+        .groupBy("customer_id", "chunk")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_ck", F.struct("s", "n")))).alias("_cat_p"))
+    )
+    t2 = t1.join(p1, ["customer_id", "chunk"], "left").join(cat_prefix, ["customer_id", "chunk"], "left")
+
+    # ---- round 2: running values that need the lifetime values of round 1.
+    e_p = F.col("_e_p")
+    T = F.coalesce(F.col("_T_p"), zero_dec) + F.col("_T_in")
+    prev_ver = F.greatest(F.col("_pver_in"), F.col("_ver_p"))
+    applied = is_hot & F.col("b_version").isNotNull() & (prev_ver.isNull() | (F.col("b_version") > prev_ver))
+    wc = F.col("_wc_in") + F.coalesce(e_p["wc"], F.lit(0))
+    lift = F.when(applied, F.coalesce(F.col("b_wire_total"), F.lit(0)) - (wc - F.when(F.col("is_wire"), 1).otherwise(0)))
+    lapp_ms = F.coalesce(F.col("_lapp_ms_in"), F.col("_lapp_ms_p"))
+    gap_s = F.expr("(t_ms - coalesce(_lapp_ms_in, _lapp_ms_p)) div 1000")
+    from_app = F.col("is_wire") & lapp_ms.isNotNull() & (gap_s <= rules.p05_app_gap_s)
+    crm_t = F.coalesce(F.col("_crm_in"), F.col("_crm_p"))
+    dur = F.coalesce(F.col("session_duration_s"), F.lit(0))
+    avg_s = F.coalesce(crm_t["avg_session_s"], F.lit(0))
+    sd_val = F.when(is_app & (dur > 0) & (avg_s > 0), (dur - avg_s).cast("double") / avg_s * F.lit(100.0))
+    active_acct = (kind == "ACCOUNT") & (F.col("acct_status") == "active")
+    acct_struct = F.struct(T.cast("decimal(28,2)").alias("T"), F.coalesce(F.col("acct_balance"), zero_dec).alias("bal"))
+    t2 = (
+        t2.withColumn("running_sum", T.cast("decimal(20,2)"))
+        .withColumn("applied", applied)
+        .withColumn("_lift", lift)
+        .withColumn("from_app", from_app)
+        .withColumn("_sd_val", sd_val)
+        .withColumn("_wc", wc)
+    )
+    r2 = [
+        F.max("_lift").over(w1).alias("_lift_in"),
+        F.count(F.when(F.col("from_app"), F.lit(1))).over(w1).alias("_fa_in"),
+        F.last("_sd_val", True).over(w1).alias("_sd_in"),
+        F.collect_list(F.when(active_acct, acct_struct)).over(w1).alias("_acct_in"),
+    ]
+    t2 = _materialize(t2.select("*", *r2))
+    s2 = t2.groupBy("customer_id", "chunk").agg(
+        F.max("_lift").alias("lift"),
+        F.count(F.when(F.col("from_app"), F.lit(1))).alias("fa"),
+        _last_by(F.col("_sd_val")).alias("sd"),
+        F.max_by(F.col("_acct_in"), _order()).alias("acct"),
+    )
+    p2 = s2.select(
+        "customer_id",
+        "chunk",
+        F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.struct("lift", "fa")), True).over(wp)).alias("_e2_p"),
+        F.last("sd", True).over(wp).alias("_sd_p"),
+        F.flatten(F.collect_list("acct").over(wp)).alias("_acct_p"),
+    )
+    t3 = t2.join(p2, ["customer_id", "chunk"], "left")
+
+    # ---- round 3: balance, wire share and the balance 30 days ago.
+    start = _fold_accounts(F.coalesce(F.col("_acct_p"), F.array().cast(t2.schema["_acct_in"].dataType)), F.lit(0).cast("decimal(28,2)"))
+    balance = (F.col("running_sum") + _fold_accounts(F.col("_acct_in"), start)).cast("decimal(20,2)")
+    lift_max = F.greatest(F.col("_lift_in"), F.col("_e2_p.lift"))
+    wire_count = F.col("_wc") + F.greatest(F.lit(0), F.coalesce(lift_max, F.lit(0)))
+    fa_total = F.col("_fa_in") + F.coalesce(F.col("_e2_p.fa"), F.lit(0))
+    t3 = t3.withColumn("balance", balance).withColumn("wire_count", wire_count).withColumn("from_app_count", fa_total)
+    prior = F.col("balance") - F.when(is_txn, F.col("amount0")).otherwise(zero_dec)
     w30_sum = F.col("b_w30_sum_amt")
-    ago_val = F.when(
-        F.col("applied") & (prior > 0) & (w30_sum != 0), prior.cast("double") - w30_sum
+    t3 = t3.withColumn(
+        "_ago_val", F.when(F.col("applied") & (prior > 0) & (w30_sum != 0), prior.cast("double") - w30_sum)
+    ).withColumn("_share_val", F.when(F.col("is_wire"), F.col("from_app_count").cast("double") / F.col("wire_count")))
+    t3 = t3.select("*", F.last("_ago_val", True).over(w1).alias("_ago_in"), F.last("_share_val", True).over(w1).alias("_share_in"))
+    s3 = t3.groupBy("customer_id", "chunk").agg(
+        _last_by(F.col("_ago_val")).alias("ago"), _last_by(F.col("_share_val")).alias("share")
     )
-    share_val = F.when(F.col("is_wire"), F.col("from_app_count").cast("double") / F.col("wire_count"))
-    tl = tl.select(
+    p3 = s3.select(
+        "customer_id",
+        "chunk",
+        F.last("ago", True).over(wp).alias("_ago_p"),
+        F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.col("share")), True).over(wp)).alias("_share_p"),
+    )
+    t4 = t3.join(p3, ["customer_id", "chunk"], "left")
+
+    # Final lifetime and epoch values, under the names the derivation reads.
+    sig_type = t1.schema["_sig_row"].dataType
+    cat_pref = F.when(
+        F.col("merchant_category").isNotNull(),
+        F.try_element_at(
+            "_cat_p",
+            F.when(F.col("b_version").isNotNull(), cat_key).otherwise(cat_null_key),
+        ),
+    )
+    hot = t4.where(is_hot).select(
         "*",
-        F.coalesce(F.last(ago_val, ignorenulls=True).over(wl), F.lit(0.0)).alias("balance_ago"),
-        F.coalesce(F.last(share_val, ignorenulls=True).over(we), F.lit(0.0)).alias("share"),
+        F.coalesce(F.col("_crm_in"), F.col("_crm_p")).alias("crm_c"),
+        F.coalesce(F.col("_loan_in"), F.col("_loan_p")).alias("loan_c"),
+        F.coalesce(F.col("_cust_in"), F.col("_cust_p")).alias("cust_c"),
+        F.coalesce(F.col("_segclv_in"), F.col("_segclv_p")).alias("segclv_c"),
+        F.coalesce(F.col("_push_in"), F.col("_push_p")).alias("push_streak_c"),
+        F.coalesce(F.col("_lapp_ts_in"), F.col("_lapp_ts_p")).alias("last_app_ts"),
+        F.greatest(F.col("_lupd_in"), F.col("_lupd_p")).alias("last_update_ts"),
+        F.greatest(F.col("_cpv_in"), F.col("_cpv_p")).alias("cp_version"),
+        (F.coalesce(F.col("_s_in"), F.lit(0).cast("decimal(28,2)")) + F.coalesce(e_p["s"], F.lit(0).cast("decimal(28,2)"))).alias("_w7_sum_dec"),
+        (F.col("_n_in") + F.coalesce(e_p["n"], F.lit(0))).alias("w7_count"),
+        (F.coalesce(F.col("_sq_in"), F.lit(0.0)) + F.coalesce(e_p["sq"], F.lit(0.0))).alias("_w7_sum_sq"),
+        F.greatest(F.col("_mx_in"), e_p["mx"]).alias("_w7_max"),
+        (F.col("_ab_in") + F.coalesce(e_p["ab"], F.lit(0))).alias("w7_above_2x"),
+        F.array_sort(F.array_union(F.col("_cps_in"), F.coalesce(e_p["cps"], F.array().cast("array<string>")))).alias("counterparts_7d"),
+        (F.col("_mv_in") + F.coalesce(e_p["mv"], F.lit(0))).alias("mortgage_views"),
+        (F.col("_iv_in") + F.coalesce(e_p["iv"], F.lit(0))).alias("investment_views"),
+        _screens_fold(F.col("_scr_in"), F.coalesce(e_p["scr"], F.lit(0.0))).alias("screens_avg_v"),
+        F.when(
+            F.col("merchant_category").isNotNull(),
+            F.coalesce(F.col("_cat_s_in"), F.lit(0).cast("decimal(28,2)")) + F.coalesce(cat_pref["s"], F.lit(0).cast("decimal(28,2)")),
+        ).alias("_cat_sum"),
+        F.when(F.col("merchant_category").isNotNull(), F.col("_cat_n_in") + F.coalesce(cat_pref["n"], F.lit(0))).alias("_cat_cnt"),
+        _tail(F.concat(F.coalesce(F.col("_sig_p"), F.array().cast(sig_type)), F.coalesce(F.col("_sig_in"), F.array().cast(sig_type))), rules.significant_keep).alias("_recent"),
+        F.concat(F.coalesce(F.col("_cards_p"), F.array().cast(t1.schema["_cards_in"].dataType)), F.col("_cards_in")).alias("_card_list"),
+        F.coalesce(F.col("_sd_in"), F.col("_sd_p"), F.lit(0.0)).alias("session_delta"),
+        F.coalesce(F.col("_ago_in"), F.col("_ago_p"), F.lit(0.0)).alias("balance_ago"),
+        F.coalesce(F.col("_share_in"), F.col("_share_p"), F.lit(0.0)).alias("share"),
+        *[(F.col(f"_fc{i}_in") + F.coalesce(F.col(f"_fc{i}_p"), F.lit(0))).alias(f"_fc_{i}") for i in range(len(cats))],
     )
-
-    hot = tl.where(F.col("is_hot"))
     return _derive(hot, cats, rules)
 
 
@@ -352,11 +527,7 @@ def _derive(hot: DataFrame, cats: list[str], rules: RuleConfig) -> DataFrame:
         F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"_fc_{i}").alias("v")) for i, c in enumerate(cats)]),
         lambda e: e["v"] > 0,
     )
-    screens = F.aggregate(
-        "_screens",
-        F.lit(0.0),
-        lambda acc, n: F.when(acc == 0, n.cast("double")).otherwise(F.lit(0.9) * acc + F.lit(0.1) * n),
-    )
+    screens = F.col("screens_avg_v")
     w7_sum = F.coalesce(F.col("_w7_sum_dec").cast("double"), F.lit(0.0))
     n = F.col("w7_count")
     w7_avg = F.when(n > 0, w7_sum / n).otherwise(F.lit(0.0))

@@ -25,7 +25,7 @@ def ts(ms):
     return None if ms is None else dt.datetime.fromtimestamp(ms / 1000, tz=UTC).replace(tzinfo=None)
 
 
-def make_data(seed):
+def make_data(seed, span=40):
     rnd = random.Random(seed)
     tx, app, acc, crm, loan, card, cust, base = [], [], [], [], [], [], [], []
     off = [0]
@@ -36,7 +36,7 @@ def make_data(seed):
 
     for c in ["C1", "C2", "C3"]:
         for i in range(rnd.randint(15, 35)):
-            t = BASE_MS + rnd.randint(0, 40) * 6 * HOUR + rnd.choice([0, 0, 999, 30_999, 31_000])
+            t = BASE_MS + rnd.randint(0, span) * 6 * HOUR + rnd.choice([0, 0, 999, 30_999, 31_000])
             kind = rnd.random()
             known = rnd.random() > 0.05
             if kind < 0.45:
@@ -135,7 +135,7 @@ def make_data(seed):
                     )
                 )
         for k in range(rnd.randint(0, 3)):
-            v = BASE_MS + rnd.randint(0, 40) * 6 * HOUR
+            v = BASE_MS + rnd.randint(0, span) * 6 * HOUR
             cps = {}
             if rnd.random() < 0.6:
                 cps = {"cp1": json.dumps({"counterpartToken": "cp1", "paymentCount12m": 7, "avgAmount12m": -100.0})}
@@ -390,9 +390,9 @@ def close(a, b):
     return a == b
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_feature_row_matches_sequential_fold(spark, seed):
-    data = make_data(seed)
+@pytest.mark.parametrize("seed,span", [(1, 40), (2, 40), (3, 200), (4, 200), (5, 120)])
+def test_feature_row_matches_sequential_fold(spark, seed, span):
+    data = make_data(seed, span)
     f = frames(spark, data)
     prof = build_profile(
         f["tx"], f["app"], accounts=f["acc"], crm_profiles=f["crm"], loans=f["loan"], cards=f["card"], customers=f["cust"], baselines=f["base"],
