@@ -8,7 +8,7 @@ single exchange of the timeline, hash-partitioned on ``customer_id``; the rest a
 sorts.  Wide baseline payloads (maps) are reduced to the event's own values before the
 sort, so only scalars travel through it.
 
-Semantics follow the reference profile:
+Semantics:
 
 * running values include the current event; side updates take effect at their arrival;
 * 7-day epochs are tumbling windows anchored at the customer's first timed hot event;
@@ -180,12 +180,12 @@ def _tail(arr: Column, n: int) -> Column:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a round once: it feeds both its chunk summaries and the next round.
+    """Compute a pass once: it feeds both its chunk summaries and the next pass.
 
     The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which cuts the
     lineage and survives lost executors; the (customer, chunk) partitioning is kept, so the
-    next round neither reshuffles the rows nor recomputes this one.  Without a checkpoint
-    folder the round is persisted instead and rebuilt from lineage if an executor is lost."""
+    next pass neither reshuffles the rows nor recomputes this one.  Without a checkpoint
+    folder the pass is persisted instead and rebuilt from lineage if an executor is lost."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
@@ -235,7 +235,7 @@ def build_profile(
     completed with a *prefix* from the customer's earlier chunks: a per-chunk summary
     (one row per customer and chunk, aggregated where the rows already are), a window over
     those few summaries, and a join back on (customer, chunk).  Values that depend on other
-    running values take three such rounds."""
+    running values take three such passes."""
     tl = build_timeline(transactions, app_events, accounts, crm_profiles, loans, cards, customers, baselines)
     amount0 = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
     is_txn, is_app, is_hot = F.col("is_txn"), F.col("is_app"), F.col("is_hot")
@@ -295,7 +295,7 @@ def build_profile(
     inv = is_app & _contains_any(F.col("screen_name"), INVESTMENT_SCREENS)
     screen_n = F.coalesce(F.col("screens_visited_n").cast("int"), F.lit(1))
 
-    # ---- round 1: running values inside the chunk that read only the rows themselves.
+    # ---- pass 1: running values inside the chunk that read only the rows themselves.
     r1 = [
         F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).over(w1).alias("_T_in"),
         F.last("crm", True).over(w1).alias("_crm_in"),
@@ -399,7 +399,7 @@ def build_profile(
     )
     t2 = t1.join(p1, ["customer_id", "chunk"], "left").join(cat_prefix, ["customer_id", "chunk"], "left")
 
-    # ---- round 2: running values that need the lifetime values of round 1.
+    # ---- pass 2: running values that need the lifetime values of pass 1.
     e_p = F.col("_e_p")
     T = F.coalesce(F.col("_T_p"), zero_dec) + F.col("_T_in")
     prev_ver = F.greatest(F.col("_pver_in"), F.col("_ver_p"))
@@ -445,7 +445,7 @@ def build_profile(
     )
     t3 = t2.join(p2, ["customer_id", "chunk"], "left")
 
-    # ---- round 3: balance, wire share and the balance 30 days ago.
+    # ---- pass 3: balance, wire share and the balance 30 days ago.
     start = _fold_accounts(F.coalesce(F.col("_acct_p"), F.array().cast(t2.schema["_acct_in"].dataType)), F.lit(0).cast("decimal(28,2)"))
     balance = (F.col("running_sum") + _fold_accounts(F.col("_acct_in"), start)).cast("decimal(20,2)")
     lift_max = F.greatest(F.col("_lift_in"), F.col("_e2_p.lift"))

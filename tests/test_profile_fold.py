@@ -1,5 +1,6 @@
 """The window-based feature row against a plain sequential fold over each customer's
-timeline, on small random timelines with ties, missing times and partial updates."""
+timeline, on small random timelines (made up for the test) with ties, missing times and
+partial updates."""
 
 import datetime as dt
 import json
@@ -194,7 +195,7 @@ def ms(t):
 
 
 def fold(data):
-    """Sequential reference: one pass per customer over its ordered timeline."""
+    """Expected values: one sequential pass per customer over its ordered timeline."""
     rows = []
     for r in data["tx"]:
         rows.append(dict(r, kind="TRANSACTION", eid=r["transaction_id"], t=ms(r["transaction_ts"]) or 0, known=r["transaction_ts"] is not None))
