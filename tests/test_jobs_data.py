@@ -61,3 +61,13 @@ def test_rule_rows_are_subsets_of_patterns(spark, root):
     for r in J.i18_large_outflow(spark, root).collect():
         k = (r["event_kind"], r["record_partition"], r["record_offset"])
         assert k in cold or r["code"] in pats[k]
+
+
+def test_published_tables_and_quarantine(spark, root, tmp_path):
+    counts = J.publish_decoded(spark, root, str(tmp_path / "tables"))
+    rep = {(r["table_name"], r["outcome"]): r["records"] for r in J.quarantine_report(spark, root).collect()}
+    for t in ALL_TOPICS:
+        assert counts[t] == rep.get((t, "ok"), 0)
+        rejected = sum(rep.get((t, o), 0) for o in ("bad_json", "null_key", "bad_time"))
+        assert counts[f"quarantine/{t}"] == rejected
+    assert counts["baseline_counterparts"] > 0
