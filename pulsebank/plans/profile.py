@@ -183,8 +183,8 @@ def _materialize(df: DataFrame) -> DataFrame:
     """Compute a pass once: it feeds both its chunk summaries and the next pass.
 
     The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which cuts the
-    lineage and survives lost executors; the (customer, chunk) partitioning is kept, so the
-    next pass neither reshuffles the rows nor recomputes this one.  Without a checkpoint
+    lineage and survives lost executors.  The next pass re-partitions them by (customer,
+    chunk) — an even exchange, since the chunks split every customer.  Without a checkpoint
     folder the pass is persisted instead and rebuilt from lineage if an executor is lost."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
@@ -257,8 +257,13 @@ def build_profile(
         ((w90_avg > 0) & (x.cast("double") > F.lit(rules.significant_factor) * w90_avg))
         | F.col("merchant_category").isin(*rules.sensitive_categories)
     )
+    # The joins above leave the rows hash-partitioned by customer alone, which Spark would
+    # accept for (customer, chunk) windows; repartition explicitly so a customer's chunks
+    # land in different tasks.  The customer-keyed joins themselves are split by adaptive
+    # execution when one customer's partition is skewed.
     tl = (
         tl.withColumn("chunk", chunk)
+        .repartition("customer_id", "chunk")
         .withColumn("epoch", F.when(F.col("chunk") == NULL_CHUNK, F.lit(0).cast("bigint")).otherwise(F.col("chunk")))
         .withColumn("is_wire", F.coalesce(is_txn & F.col("channel").isin(*WIRE_CHANNELS), F.lit(False)))
         .withColumn("is_sig", F.coalesce(sig, F.lit(False)))
