@@ -186,10 +186,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     lineage and survives lost executors.  The next pass re-partitions them by (customer,
     chunk) — an even exchange, since the chunks split every customer.  Without a checkpoint
     folder the pass is persisted instead and rebuilt from lineage if an executor is lost."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return kept
+    # Writing a checkpoint runs a second job over the rows; reading them from the persisted
+    # copy keeps the pass from being computed twice.
+    out = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return out
 
 
 def _fold_accounts(rows: Column, start: Column) -> Column:

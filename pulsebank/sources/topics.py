@@ -25,13 +25,13 @@ def topic_path(root: str, topic: str) -> str:
 def read_raw(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Batch read of one topic replay, with record columns named for the decoders.
 
-    JSON decoding is the costly step before the first shuffle.  A replay stored as fewer
-    splits than the cluster has cores (one small file) is spread round-robin first so the
-    decoding runs on every core; large replays already have many splits and are read as
+    JSON decoding is the costly step before the first shuffle.  A replay stored in fewer
+    files than the cluster has cores (one small file) is spread round-robin first so the
+    decoding runs on every core; large replays already have many files and are read as
     they are."""
     df = spark.read.parquet(topic_path(root, topic)).select(*RAW_COLUMNS)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         df = df.repartition(cores)
     return D.raw_records(df)
 
