@@ -183,17 +183,14 @@ def _materialize(df: DataFrame) -> DataFrame:
     """Compute a pass once: it feeds both its chunk summaries and the next pass.
 
     The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which cuts the
-    lineage and survives lost executors.  The next pass re-partitions them by (customer,
-    chunk) — an even exchange, since the chunks split every customer.  Without a checkpoint
-    folder the pass is persisted instead and rebuilt from lineage if an executor is lost."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return kept
-    # Writing a checkpoint runs a second job over the rows; reading them from the persisted
-    # copy keeps the pass from being computed twice.
-    out = kept.checkpoint(eager=True)
-    kept.unpersist(blocking=False)
-    return out
+    lineage and survives lost executors.  Writing the checkpoint re-runs the pass's windows
+    over the already shuffled rows (measured cheaper than caching the wide rows first).  The
+    next pass re-partitions them by (customer, chunk) — an even exchange, since the chunks
+    split every customer.  Without a checkpoint folder the pass is persisted instead and
+    rebuilt from lineage if an executor is lost."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _fold_accounts(rows: Column, start: Column) -> Column:
