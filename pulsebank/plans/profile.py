@@ -154,6 +154,11 @@ def build_timeline(
 # Chunk of the null-time hot events: they come first on the timeline and belong to epoch 0.
 NULL_CHUNK = -(1 << 62)
 
+# The screens average is an exponential average with weight 0.9 on the past: a screen count
+# more than this many app events back weighs under 0.9**1000 (about 1e-46) and cannot change
+# the double result, so each app event folds only its latest app events of the epoch.
+SCREENS_HORIZON = 1000
+
 
 def _order() -> Column:
     return F.struct(*TL.ORDER)
@@ -323,7 +328,11 @@ def build_profile(
         F.count(F.when(F.col("is_wire"), F.lit(1))).over(w1).alias("_wc_in"),
         F.count(F.when(mort, F.lit(1))).over(w1).alias("_mv_in"),
         F.count(F.when(inv, F.lit(1))).over(w1).alias("_iv_in"),
-        F.collect_list(F.when(is_app, screen_n)).over(w1).alias("_scr_in"),
+        F.when(
+            is_app,
+            F.collect_list(screen_n).over(_w_chunk("is_app", frame=(-(SCREENS_HORIZON - 1), 0))),
+        ).alias("_scr_in"),
+        F.count(F.when(is_app, F.lit(1))).over(w1).alias("_apps_in"),
         F.sum(F.when(outflow, F.abs(F.col("amount")))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_s_in"),
         F.count(F.when(outflow, F.lit(1))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_n_in"),
         F.when(
@@ -346,7 +355,7 @@ def build_profile(
         F.count(F.when(F.col("is_wire"), F.lit(1))).alias("wc"),
         F.count(F.when(mort, F.lit(1))).alias("mv"),
         F.count(F.when(inv, F.lit(1))).alias("iv"),
-        F.max_by(_screens_fold(F.col("_scr_in"), F.lit(0.0)), _order()).alias("scr"),
+        _last_by(_screens_fold(F.col("_scr_in"), F.lit(0.0))).alias("scr"),
     )
     s1 = t1.groupBy("customer_id", "chunk").agg(
         F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).alias("T"),
@@ -429,7 +438,10 @@ def build_profile(
         .withColumn("_sd_val", sd_val)
         .withColumn("_wc", wc)
     )
+    scr_start = F.when(F.col("_apps_in") <= SCREENS_HORIZON, F.coalesce(e_p["scr"], F.lit(0.0))).otherwise(F.lit(0.0))
+    t2 = t2.withColumn("_scr_val", F.when(is_app, _screens_fold(F.col("_scr_in"), scr_start)))
     r2 = [
+        F.last("_scr_val", True).over(w1).alias("_scr_carry"),
         F.max("_lift").over(w1).alias("_lift_in"),
         F.count(F.when(F.col("from_app"), F.lit(1))).over(w1).alias("_fa_in"),
         F.last("_sd_val", True).over(w1).alias("_sd_in"),
@@ -502,7 +514,7 @@ def build_profile(
         F.array_sort(F.array_union(F.col("_cps_in"), F.coalesce(e_p["cps"], F.array().cast("array<string>")))).alias("counterparts_7d"),
         (F.col("_mv_in") + F.coalesce(e_p["mv"], F.lit(0))).alias("mortgage_views"),
         (F.col("_iv_in") + F.coalesce(e_p["iv"], F.lit(0))).alias("investment_views"),
-        _screens_fold(F.col("_scr_in"), F.coalesce(e_p["scr"], F.lit(0.0))).alias("screens_avg_v"),
+        F.coalesce(F.col("_scr_carry"), e_p["scr"], F.lit(0.0)).alias("screens_avg_v"),
         F.when(
             F.col("merchant_category").isNotNull(),
             F.coalesce(F.col("_cat_s_in"), F.lit(0).cast("decimal(28,2)")) + F.coalesce(cat_pref["s"], F.lit(0).cast("decimal(28,2)")),

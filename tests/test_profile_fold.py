@@ -426,3 +426,27 @@ def test_feature_row_matches_sequential_fold(spark, seed, span):
         assert rec == exp["recent"], key
         cards = [(c["card_id"], c["card_type"], c["status"], c["plafond_limit"], c["plafond_used"], c["billing_cycle_day"]) for c in row["cards"]]
         assert cards == exp["cards"], key
+
+
+def test_screens_average_over_a_long_epoch(spark):
+    """More app events in one epoch than the fold looks back over (made-up sessions)."""
+    rnd = random.Random(7)
+    app = []
+    for i in range(2500):
+        app.append(
+            dict(
+                event_id=f"E{i:05d}",
+                customer_id="C1",
+                screens_visited_n=rnd.choice([None, 0, 1, 5, 40]),
+                event_ts=ts(BASE_MS + i * 60_000),
+                record_offset=i,
+            )
+        )
+    data = dict(tx=[], app=app, acc=[], crm=[], loan=[], card=[], cust=[], base=[])
+    f = frames(spark, data)
+    got = {r["record_offset"]: r["screens_avg"] for r in build_profile(f["tx"], f["app"]).select("record_offset", "screens_avg").collect()}
+    avg = 0.0
+    for r in app:
+        n = r["screens_visited_n"] if r["screens_visited_n"] is not None else 1
+        avg = float(n) if avg == 0 else 0.9 * avg + 0.1 * n
+        assert got[r["record_offset"]] == avg, r["record_offset"]
