@@ -171,3 +171,39 @@ def test_builder_round_trip(spark):
     assert value["counterparts"]["cp1"]["paymentCount12m"] == 5
     rec = B.recurring_payments(hist, ms).first()
     assert rec["is_recurring"] is True
+
+
+def test_recurring_gaps_across_week_buckets(spark):
+    """Payment gaps within and across weekly buckets against a direct computation."""
+    import random
+    import statistics
+
+    rnd = random.Random(3)
+    base = dt.datetime(2025, 6, 30)
+    rows, expected = [], {}
+    for cp in ["a", "b", "c"]:
+        t = base - dt.timedelta(days=300)
+        times, amounts = [], []
+        for i in range(rnd.randint(2, 40)):
+            t = t + dt.timedelta(hours=rnd.choice([1, 20, 72, 200, 400]))
+            amt = Decimal(rnd.choice(["-10.00", "-10.00", "-12.50", "-30.00"]))
+            times.append(t)
+            amounts.append(amt)
+            rows.append((f"T{cp}{i}", "C1", amt, "dining", "pos", cp, t, 0, len(rows), base))
+        gaps = [(b - a).total_seconds() / 86400 for a, b in zip(times, times[1:])]
+        mean = statistics.fmean(gaps) if gaps else None
+        gap_cv = statistics.pstdev(gaps) / abs(mean) if len(gaps) >= 2 and mean else None
+        am = [float(a) for a in amounts]
+        amount_cv = statistics.pstdev(am) / abs(statistics.fmean(am))
+        expected[cp] = (gap_cv, amount_cv)
+    tx = spark.createDataFrame(
+        rows,
+        "transaction_id string, customer_id string, amount decimal(18,2), merchant_category string, channel string, counterpart_token string, transaction_ts timestamp, record_partition int, record_offset bigint, record_ts timestamp",
+    )
+    got = {r["counterpart_token"]: r for r in B.recurring_payments(B.history(tx), B.as_of_ms("2025-07-01")).collect()}
+    for cp, (gap_cv, amount_cv) in expected.items():
+        if gap_cv is None:
+            assert got[cp]["gap_cv"] is None
+        else:
+            assert abs(got[cp]["gap_cv"] - gap_cv) < 1e-9
+        assert abs(got[cp]["amount_cv"] - amount_cv) < 1e-9
