@@ -91,8 +91,3 @@ def baseline_lookup(hot: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("b_version").alias("baseline_computed_at"),
         F.col("b_is_cold_start").alias("baseline_is_cold_start"),
     )
-
-
-def counterpart_entries(versions: DataFrame, decode_entries) -> DataFrame:
-    """Counterpart histories of every usable version, keyed by (customer, version, token)."""
-    return decode_entries(versions.withColumn("record_partition", F.lit(0)).withColumn("record_offset", F.lit(0)))

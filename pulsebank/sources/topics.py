@@ -9,7 +9,6 @@ for the topics and columns it uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import BASELINE_TOPIC
 from . import decode as D
@@ -81,7 +80,3 @@ class TopicSet:
         for t in topics:
             out[t] = self.baselines() if t == BASELINE_TOPIC else self.decoded(t)
         return out
-
-
-def with_table_name(df: DataFrame, topic: str) -> DataFrame:
-    return df.withColumn("table_name", F.lit(topic))
