@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebank.llm import encoding, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search
+from pulsebank.llm import encoding, line_dedup, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search
 
 SHARDS = 8
 CONTEXT_TOKENS = 2048
@@ -67,3 +67,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return topk_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that three or more documents share."""
+    cut = line_dedup.deduplicate_lines(documents(spark, root).select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
