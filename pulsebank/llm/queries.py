@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebank.llm import encoding, line_dedup, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search
+from pulsebank.llm import encoding, line_dedup, ngram_join, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search
 
 SHARDS = 8
 CONTEXT_TOKENS = 2048
@@ -73,3 +73,8 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that three or more documents share."""
     cut = line_dedup.deduplicate_lines(documents(spark, root).select("doc_id", "text"))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose sets of 3-word shingles are at least 90 percent alike, by class."""
+    return ngram_join.near_duplicates(documents(spark, root), n=3, percent=90)
