@@ -260,3 +260,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
+
+
+def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each class of `near_duplicates`, the one with the least doc_id.
+
+    Of rows with the same doc_id one stays.  Rows without a doc_id belong to no class and stay.
+    All columns are kept.
+    """
+    kept = near_duplicates(docs, n, percent).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebank.llm import encoding, line_dedup, ngram_join, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search
+from pulsebank.llm import encoding, line_dedup, ngram_join, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search, weak_labels
 
 SHARDS = 8
 CONTEXT_TOKENS = 2048
@@ -78,3 +78,8 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose sets of 3-word shingles are at least 90 percent alike, by class."""
     return ngram_join.near_duplicates(documents(spark, root), n=3, percent=90)
+
+
+def classified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a classifier trained on weak labels."""
+    return weak_labels.classify(documents(spark, root))
