@@ -88,7 +88,9 @@ def word_statistics(docs: DataFrame) -> DataFrame:
         lambda s, x: F.struct((s["words"] + F.least(F.lit(3).cast("long"), x - s["last"])).alias("words"), x.alias("last")),
         lambda s: s["words"],
     )
-    return hashed.select(*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
+    # exploding one element keeps a later filter above all this, where it is computed once
+    found = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", covered.alias("n_repeat_words"))
+    return hashed.select(*kept, F.explode(F.array(found)).alias("found")).select(*kept, "found.*")
 
 
 def _base_failed() -> Column:
