@@ -3,7 +3,9 @@
 1. N-grams are counted in hashed cells over all texts.  The count orders them globally, rare
    ones first; it is the top of a 64-bit element, its hash the rest.
 2. Equal sets become one.  By the prefix filter, two similar sets share one of their first few
-   elements, so each set is dealt out by those, and sets that share one form a block.
+   elements, so each set is dealt out by those, and sets that share one form a block.  Short
+   sketches then show of most sets that share no more than a passage that nothing there is
+   similar to them.
 3. Blocks are cut into slices of bounded size.  A prefix tree joins the sets of a slice.  All
    slices of a block hold its first set; sets that aren't connected to it there visit the
    block's other slices.  So no pair is missed, and similar sets aren't compared in pairs.
@@ -36,6 +38,11 @@ HOT_SETS = 50_000
 #: Sets in a slice of a block.
 SLICE_SETS = 256
 
+#: Bits of the sketch that shows for most pairs of sets that they differ too much.
+SKETCH_BITS = 2048
+#: Sets whose sketches are compared in one group.
+GROUP_SETS = 20_000
+
 _RANK = 1024  # ranks for each doubling of the count
 
 
@@ -90,31 +97,36 @@ def _cell_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
     return _rank(counts), int(_rank(4 * counts.mean() + HOT_SETS)) << 48
 
 
+_SIGNATURES = "doc_id long, key long, size long, print binary, sketch binary, prefix array<long>"
+
+
 def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """For each document the size of its set, a fingerprint of it, and its prefix.
+    """For each document the size of its set, a fingerprint and a sketch of it, and its prefix.
 
     A similar set shares at least `percent` / 100 of the elements, so it has one of the prefix.
+    A bit of the sketch is the parity of the elements that fall on it.
     """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(2)):
-                sizes, prints, prefixes = [], [], []
+                sizes, prints, sketches, prefixes = [], [], [], []
                 for own in _sets(texts, n, table.value):
                     sizes.append(len(own))
                     prints.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+                    sketches.append(np.packbits(np.bincount(own & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1).tobytes())
                     prefixes.append(own[: len(own) - -(-percent * len(own) // 100) + 1])
                 rows = batch.slice(texts.first, len(sizes))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists],
-                    ["doc_id", "key", "size", "print", "prefix"],
+                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(sketches, pa.binary()), lists],
+                    ["doc_id", "key", "size", "print", "sketch", "prefix"],
                 )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    return stored(rows.mapInArrow(run, "doc_id long, key long, size long, print binary, prefix array<long>"), "signatures")
+    return stored(rows.mapInArrow(run, _SIGNATURES), "signatures")
 
 
 def _deal(parts: int, hot: int):
@@ -169,6 +181,37 @@ def _blocks(nodes: DataFrame, percent: int, hot: int) -> DataFrame:
     return met.union(common.join(first, "element").select("node", "block")).distinct()
 
 
+def _alike(percent: int):
+    """Of whole blocks, the sets with a partner in their block from which their sketch may not differ too much."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        blocks, nodes, sizes = (table.column(c).to_numpy() for c in ("block", "node", "size"))
+        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
+        kept = np.zeros(len(nodes), bool)
+        near = np.arange(len(nodes) - 1)
+        lag = 1
+        while len(near := near[(near + lag < len(nodes))]) and len(near := near[blocks[near] == blocks[near + lag]]):
+            # sketches differ in no more bits than the sets differ in elements
+            differ = np.bitwise_count(bits[near] ^ bits[near + lag]).sum(1, dtype=np.int64)
+            close = near[differ * (100 + percent) <= (100 - percent) * (sizes[near] + sizes[near + lag])]
+            kept[close] = kept[close + lag] = True
+            lag += 1
+        return pa.table({"node": pa.array(nodes[kept]), "block": pa.array(blocks[kept])})
+
+    return run
+
+
+def _screened(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Blocks without the sets that only share a common passage; blocks of many slices stay as they are."""
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
+    sized = stored(blocks.join(sizes, "block"), "blocks")
+    parts = sized.count() // GROUP_SETS + 1
+    small = sized.where(F.col("n") <= SLICE_SETS).select("block", "node", F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part"))
+    compared = small.join(nodes.select("node", "size", "sketch"), "node").groupBy("part").applyInArrow(_alike(percent), "node long, block long")
+    return compared.union(sized.where(F.col("n") > SLICE_SETS).select("node", "block"))
+
+
 def _places(blocks: DataFrame) -> DataFrame:
     """Deal each block's sets to slices; its first set goes to all of them."""
     slices = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
@@ -249,9 +292,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     ranks, hot = _cell_ranks(docs, n)
     signatures = _signatures(docs, n, percent, ranks)
     sets = signatures.where("size > 0 and doc_id is not null").groupBy("print")
-    nodes = sets.agg(F.min(F.struct("doc_id", "key", "size", "prefix")).alias("first")).select("print", F.col("first.doc_id").alias("node"), "first.*")
+    nodes = sets.agg(F.min(F.struct("doc_id", "key", "size", "sketch", "prefix")).alias("first")).select("print", F.col("first.doc_id").alias("node"), "first.*")
     nodes = stored(nodes.drop("doc_id"), "nodes")
-    places = _places(_blocks(nodes, percent, hot)).join(nodes.select("node", "key"), "node")
+    places = _places(_screened(_blocks(nodes, percent, hot), nodes, percent)).join(nodes.select("node", "key"), "node")
     classes = connected_components(_edges(_ship(docs, places, n, ranks), percent))
     labels = nodes.select("print", "node").join(classes, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     known = signatures.select("doc_id", "size", "print").join(labels, "print", "left")
