@@ -15,7 +15,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +27,8 @@ from pulsebank.llm.prefix_tree import PrefixTree
 from pulsebank.llm.storage import stored
 from pulsebank.llm.text import Texts, split_words, text_slices, window_hashes
 
-#: Text bytes for each counting cell, and the exponents of the least and largest number of cells.
-CELL_BYTES = 8192
-CELL_BITS = (12, 22)
+#: N-grams are counted in 2**17 cells, whatever the input: each task sends that many counts at most.
+CELL_BITS = 17
 #: Elements of set prefixes that are compared in one group.
 GROUP_ELEMENTS = 500_000
 #: An element that surely lies in so many sets is joined by plain grouping, which can be split.
@@ -79,20 +77,18 @@ def _sets(texts: Texts, n: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
 
 def _cell_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
     """The rank of each counting cell, and the least element that is sure to be a hot one."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max(CELL_BITS[0], (size // CELL_BYTES).bit_length()), CELL_BITS[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
+        total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                cells = (_ngrams(texts, n)[0] & np.uint64((1 << bits) - 1)).astype(np.int64)
-                total += np.bincount(cells, minlength=1 << bits)
+                cells = (_ngrams(texts, n)[0] & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
+                total += np.bincount(cells, minlength=1 << CELL_BITS)
         full = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["cell", "n"])
 
     cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << bits, np.int64)
+    counts = np.zeros(1 << CELL_BITS, np.int64)
     counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
     return _rank(counts), int(_rank(4 * counts.mean() + HOT_SETS)) << 48
 

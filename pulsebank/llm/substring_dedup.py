@@ -16,7 +16,17 @@ WIDTH = 35
 GROUP_BYTES = 2 << 20
 #: A second base: it deals windows to groups, so a group and a hash have more than 64 bits.
 GROUP_BASE = 0xF1357AEA2E62A9C5
-_REPEATED = np.uint32(1 << 31)
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Rising numbers below 2**32 as steps, all low bytes first, which compresses well."""
+    return np.diff(numbers, prepend=0).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _expand(content: bytes) -> np.ndarray:
+    planes = np.frombuffer(content, np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.int64)
+
 
 _EXCHANGE = "part long, slice long, at binary, hashes binary, docs binary"
 
@@ -24,8 +34,9 @@ _EXCHANGE = "part long, slice long, at binary, hashes binary, docs binary"
 def _windows(width: int, parts: int):
     """Hash all windows of a slice of texts and deal them to `parts` groups.
 
-    A window that repeats inside the slice is settled there: its positions go with the slice's
-    own row, and one entry tells the other slices.  So a window sends each group one entry per
+    A window is sent as its hash and its number in the slice, doubled.  One that repeats inside
+    the slice is settled there: its positions go with the slice's own row, and one entry, plus
+    one, tells the other slices.  So a window sends each group one entry per
     slice at most, however many documents hold it.
     """
 
@@ -49,16 +60,16 @@ def _windows(width: int, parts: int):
                 new[1:] = ranked[1:] != ranked[:-1]
                 twin = np.zeros(len(ranked), bool)
                 twin[:-1] = ~new[1:]
-                settled = at[order[twin | ~new]].astype(np.uint32)
+                settled = np.sort(at[order[twin | ~new]])
                 send = order[new]
-                marks = at[send].astype(np.uint32) | np.where(twin[new], _REPEATED, np.uint32(0))
+                marks = at[send] * 2 + twin[new]
                 by = np.lexsort((at[send], groups[send]))
                 send, marks = send[by], marks[by]
                 cuts = np.flatnonzero(np.diff(groups[send], prepend=np.uint64(parts)))
                 ends = np.append(cuts[1:], len(send))
-                rows = [(name % parts, name, settled.tobytes(), None, docs.tobytes())]
+                rows = [(name % parts, name, _squeeze(settled), None, docs.tobytes())]
                 rows += [
-                    (int(groups[send[a]]), name, marks[a:b].tobytes(), hashes[send[a:b]].tobytes(), None) for a, b in zip(cuts, ends)
+                    (int(groups[send[a]]), name, _squeeze(marks[a:b]), hashes[send[a:b]].tobytes(), None) for a, b in zip(cuts, ends)
                 ]
                 part, names, where, what, table = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -74,21 +85,21 @@ def _repeats(table: pa.Table) -> pa.Table:
     rows = table.to_pydict()
     hashes = [np.frombuffer(x or b"", np.uint64) for x in rows["hashes"]]
     every = np.concatenate(hashes)
-    marks = np.concatenate([np.frombuffer(a, np.uint32) if h is not None else np.zeros(0, np.uint32) for a, h in zip(rows["at"], rows["hashes"])])
+    marks = np.concatenate([_expand(a) if h is not None else np.zeros(0, np.int64) for a, h in zip(rows["at"], rows["hashes"])])
     order = np.argsort(every)
     ranked = every[order]
     same = ranked[1:] == ranked[:-1]
     found = np.zeros(len(every), bool)
     found[order[1:][same]] = True
     found[order[:-1][same]] = True
-    found &= marks < _REPEATED  # the others are settled already
+    found &= marks % 2 == 0  # the others are settled already
     out, start = [], 0
     for name, at, own, docs in zip(rows["slice"], rows["at"], hashes, rows["docs"]):
         hit = found[start : start + len(own)]
         if docs is not None:
             out.append((name, at, docs))
         elif hit.any():
-            out.append((name, marks[start : start + len(own)][hit].tobytes(), None))
+            out.append((name, _squeeze(marks[start : start + len(own)][hit] // 2), None))
         start += len(own)
     names, where, docs = zip(*out) if out else ((), (), ())
     return pa.table({"slice": pa.array(names, pa.int64()), "at": pa.array(where, pa.binary()), "docs": pa.array(docs, pa.binary())})
@@ -101,7 +112,7 @@ def _intervals(width: int):
         rows = table.to_pydict()
         ids, missing, keys, first, last = np.frombuffer(next(x for x in rows["docs"] if x is not None), np.int64).reshape(5, -1)
         steps = np.zeros(int(last[-1]) + 1, np.int32)
-        at = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["at"]]).astype(np.int64)
+        at = np.concatenate([_expand(x) for x in rows["at"]])
         np.add.at(steps, at, 1)
         np.add.at(steps, at + width, -1)
         covered = np.concatenate([[False], np.cumsum(steps)[:-1] > 0, [False]])

@@ -9,7 +9,9 @@ of a `tokenizers` JSON file that is readable on every executor.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -25,7 +27,7 @@ from pulsebank.llm.text import raw_texts
 from pulsebank.llm.transducer import Transducer
 
 #: A worker remembers the codes of at most so many words.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 #: Words compiled into a lexicon, at most, and their longest length in bytes.
 LEXICON_WORDS = 100_000
 LEXICON_BYTES = 64
@@ -56,9 +58,50 @@ def load(tokenizer: str):
     return found
 
 
+#: How such tokenizers split a text, and the same for lower-case Latin-1 text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PLAIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
+_PLAIN = re.compile("[!-~À-ÿ]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write for bytes: printable ones as they are, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=4)
+def merger(tokenizer: str) -> Callable[[bytes], list[int]]:
+    """A function that gives the ids of one word by the tokenizer's own merge rules.
+
+    The library spends most of its time on a single word outside its merges.  Words of printable
+    ASCII and Latin-1 letters are therefore split here, if the tokenizer splits by `SPLIT`, and
+    only their pieces are merged by the library; other words go through all of it.
+    """
+    known = load(tokenizer)
+    steps = json.loads(known.to_str())
+    splits = [step.get("pattern", {}).get("Regex") for step in (steps["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    lowers = {"type": "Lowercase"} in (steps["normalizer"] or {}).get("normalizers", [])
+    special = {token["content"][0] for token in steps["added_tokens"]}
+    letters, merges = _byte_letters(), known.model.tokenize
+
+    def whole(word: bytes) -> list[int]:
+        return known.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+
+    def plain(word: bytes) -> list[int]:
+        text = word.decode("utf-8", "replace")
+        if not _PLAIN.fullmatch(text) or not special.isdisjoint(text):
+            return whole(word)
+        pieces = _PLAIN_PIECES.findall(text.lower())
+        return [t.id for p in pieces for t in merges(p if p.isascii() else p.encode().decode("latin-1").translate(letters))]
+
+    return plain if lowers and splits == [SPLIT, None] else whole
+
+
 def merge(tokenizer: str, word: bytes) -> list[int]:
     """The ids of one word by the tokenizer's own merge rules."""
-    return load(tokenizer).encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+    return merger(tokenizer)(word)
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
