@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebank.llm.cuckoo import CuckooFilter
-from pulsebank.llm.storage import shared_folder
+from pulsebank.llm.storage import shared_folder, stored
 from pulsebank.llm.text import BYTE_BASE, FOLD, SPACE, Texts, WORD_BASE, mix, powers, raw_texts, text_slices
 
 #: Shorter keys (in code points) are never taken out.
@@ -159,6 +159,8 @@ class LineIndex:
         """
         held = self.references()
         common = held.groupBy("key", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= least)
+        # read from a table, this side doesn't keep Spark from splitting the documents of a frequent line
+        common = stored(common, "common-lines")
         return held.join(common, ["key", "check"]).where(F.col("doc_id") < F.col("keeper")).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsebank.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
@@ -125,7 +127,7 @@ def _boilerplate_by_text(docs: DataFrame) -> DataFrame:
         .select("host", "key", _line_hash(F.col("line")).alias("line"), F.char_length("line").alias("chars"))
     )
     return (
-        lines.join(boilerplate(docs), ["host", "line"])
+        lines.join(stored(boilerplate(docs), "boilerplate"), ["host", "line"])
         .groupBy("host", "key", "line")
         .agg(F.max("chars").alias("chars"), F.count("*").alias("n"))
         .groupBy("host", "key")

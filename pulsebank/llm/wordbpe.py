@@ -26,24 +26,27 @@ from pyspark.sql import functions as F
 from pulsebank.llm.text import raw_texts
 from pulsebank.llm.transducer import Transducer
 
-#: A worker remembers the codes of at most so many words.
-MEMO_WORDS = 1_000_000
+#: A worker remembers the codes of at most twice so many words.
+MEMO_WORDS = 700_000
 #: Words compiled into a lexicon, at most, and their longest length in bytes.
 LEXICON_WORDS = 100_000
 LEXICON_BYTES = 64
 
 
 class Memo(dict):
-    """Remembers `code(word)` for up to `MEMO_WORDS` words, then starts anew."""
+    """Remembers `code(word)` for the last words: when `MEMO_WORDS` are there, they become the old ones."""
 
     def __init__(self, code: Callable[[bytes], object]) -> None:
         super().__init__()
         self._code = code
+        self._old: dict = {}
 
     def __missing__(self, word: bytes) -> object:
         if len(self) >= MEMO_WORDS:
+            self._old = dict(self)
             self.clear()
-        found = self[word] = self._code(word)
+        found = self._old.get(word)
+        found = self[word] = self._code(word) if found is None else found
         return found
 
 
@@ -90,6 +93,8 @@ def merger(tokenizer: str) -> Callable[[bytes], list[int]]:
         return known.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
 
     def plain(word: bytes) -> list[int]:
+        if word.isalpha():  # ASCII letters only
+            return [t.id for t in merges(word.lower().decode())]
         text = word.decode("utf-8", "replace")
         if not _PLAIN.fullmatch(text) or not special.isdisjoint(text):
             return whole(word)
