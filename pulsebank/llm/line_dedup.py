@@ -189,7 +189,8 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """
     rows = docs.drop("n_lines", "n_dropped", "kept_text").select(F.struct("*").alias("row"), "doc_id")
     joined = rows.join(repeated.select("doc_id", "keys"), "doc_id", "left")
-    drop = F.arrow_udf(_drop, "n_lines long, n_dropped long, kept_text string")
+    # so marked, it isn't run once more for a later filter
+    drop = F.arrow_udf(_drop, "n_lines long, n_dropped long, kept_text string").asNondeterministic()
     return joined.select("row", drop("row.text", "keys").alias("cut")).select("row.*", "cut.*")
 
 

@@ -31,12 +31,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    rows = encoding.decode(encoding.encode(documents(spark, root), word_tokenizer()), word_tokenizer())
-    return rows.select(
+    return encoding.encode(documents(spark, root), word_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

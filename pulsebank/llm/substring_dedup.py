@@ -182,8 +182,7 @@ def cut_passages(marked: DataFrame) -> DataFrame:
     Takes rows with `text` and `removed`; columns of these names are replaced.
     """
 
-    @F.arrow_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    def cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
         total, gone, kept = [], [], []
         for at in range(0, len(texts), 256):
             for text, runs in zip(raw_texts(texts.slice(at, 256)), removed.slice(at, 256).to_pylist()):
@@ -194,4 +193,6 @@ def cut_passages(marked: DataFrame) -> DataFrame:
         parts = [pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
         return pa.StructArray.from_arrays(parts, ["n_words", "n_removed", "kept_text"])
 
+    # so marked, it isn't run once more for a later filter
+    cut = F.arrow_udf(cut_texts, "n_words long, n_removed long, kept_text string").asNondeterministic()
     return marked.drop("n_words", "n_removed", "kept_text").select("*", cut("text", "removed").alias("cut")).select("*", "cut.*").drop("cut")

@@ -7,14 +7,13 @@ of a task depends on the slice limit (and on its longest text), not on the size
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: The bytes that separate words: 0x20 and 0x09 to 0x0D.
 SPACE = np.zeros(256, bool)
@@ -68,17 +67,17 @@ def raw_texts(column: pa.Array) -> Iterator[bytes]:
         yield from pc.fill_null(column.slice(at, 256), "").cast(pa.large_binary()).to_pylist()
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int, inverse: bool = False) -> np.ndarray:
     """The first `n` powers of an odd base, or of its inverse, modulo 2**64."""
-    size = 1 << max(16, int(n).bit_length())
-    return _powers(pow(base, -1, 1 << 64) if inverse else base, size)[:n]
+    base = pow(base, -1, 1 << 64) if inverse else base
+    if base not in _POWERS or len(_POWERS[base]) < n:
+        table = np.full(n + (1 << 18), base, np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.multiply.accumulate(table)
+    return _POWERS[base][:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
