@@ -13,9 +13,6 @@ from collections.abc import Iterable
 
 import numpy as np
 
-_BYTES = [bytes([i]) for i in range(256)]
-
-
 def compile_transducer(entries: Iterable[tuple[bytes, int]]) -> bytes:
     """Compile (word, value) pairs, sorted by word without repeats; values are 0 or more."""
     known: dict[tuple, int] = {}
@@ -73,15 +70,16 @@ class Transducer:
             parts.append(view[at : at + 4 * n].cast("i"))
             at += 4 * n
         self._first, self._final, self._weights, self._targets = parts
-        self._labels, self._root = at, states - 1
+        self._labels, self._root = bytes(view[at : at + edges]), states - 1
 
     def get(self, word: bytes) -> int:
         """The value of a word, or -1 if it isn't in the transducer."""
-        state, total, labels = self._root, 0, self._labels
+        state, total = self._root, 0
+        first, find, weights, targets = self._first, self._labels.find, self._weights, self._targets
         for c in word:
-            edge = self._map.find(_BYTES[c], labels + self._first[state], labels + self._first[state + 1]) - labels
+            edge = find(c, first[state], first[state + 1])
             if edge < 0:
                 return -1
-            total += self._weights[edge]
-            state = self._targets[edge]
+            total += weights[edge]
+            state = targets[edge]
         return total + self._final[state] if self._final[state] >= 0 else -1

@@ -13,7 +13,6 @@ import json
 import os
 import re
 import tempfile
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -23,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebank.llm.text import raw_texts
+from pulsebank.llm.text import raw_texts, split_words, text_slices
 from pulsebank.llm.transducer import Transducer
 
 #: A worker remembers the codes of at most twice so many words.
@@ -118,11 +117,22 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
-            for text in raw_texts(batch.column(0)):
-                found.update(text.split())
-            least = max(2, found.total() / (2 * limit))
-            rows = [(w, n) for w, n in found.items() if n >= least and len(w) <= LEXICON_BYTES]
+            parts = [(t.data, split_words(t)) for t in text_slices(batch.column(0))]
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(w.hashes for _, w in parts)])
+            ranked = np.sort(hashes)
+            cuts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)])
+            times = np.diff(np.append(cuts, len(ranked)))
+            often = times >= max(2, len(hashes) / (2 * limit))
+            left = dict(zip(ranked[cuts[often]].tolist(), times[often].tolist()))
+            rows = []
+            for data, words in parts:
+                own, first = np.unique(words.hashes, return_index=True)
+                for key, i in zip(own.tolist(), first.tolist()):
+                    if n := left.pop(key, 0):
+                        rows.append((data[words.starts[i] : words.stops[i]].tobytes(), n))
+                if not left:
+                    break
+            rows = [r for r in rows if len(r[0]) <= LEXICON_BYTES]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["word", "n"]
             )
@@ -132,13 +142,19 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
     return sorted(bytes(r["word"]) for r in top.select("word").collect())
 
 
+@lru_cache(maxsize=1)
+def _outbox() -> str:
+    """The driver's folder of files that it serves to executors."""
+    return os.path.realpath(tempfile.mkdtemp(prefix="shared-files-"))
+
+
 def share_file(spark: SparkSession, content: bytes) -> str:
     """Hand a file of bounded size to all executors, later ones too; returns its name there.
 
-    Its name is derived from its content, so sharing it again is harmless.
+    Its name is derived from its content, so sharing it again changes nothing.
     """
     name = hashlib.sha256(content).hexdigest()[:32] + ".fst"
-    path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
+    path = os.path.join(_outbox(), name)
     with open(path, "wb") as file:
         file.write(content)
     spark.sparkContext.addFile(path)
