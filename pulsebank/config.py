@@ -115,7 +115,6 @@ class RuleConfig:
     i14_increase_pct: float = 15.0
     significant_factor: float = 2.0
     significant_keep: int = 10
-    screens_alpha: float = 0.1
     weeks_per_month: float = 4.33
     excluded_categories: tuple = field(default=EXCLUDED_CATEGORIES)
     sensitive_categories: tuple = field(default=SENSITIVE_CATEGORIES)

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INT_TEXT = r"^\s*-?[0-9]+\s*$"
+_DATED_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def text_col(c) -> Column:
@@ -49,10 +50,11 @@ def parse_epoch_day(c) -> Column:
 
 def parse_time(c) -> Column:
     """ISO-8601 text (Z or numeric offset) or epoch milliseconds (number or quoted) to a
-    UTC timestamp truncated to milliseconds.  Unparseable text gives null."""
+    UTC timestamp truncated to milliseconds.  Other text, also a time without a full date,
+    gives null."""
     c = text_col(c)
     millis = F.when(c.rlike(_INT_TEXT), F.timestamp_millis(F.trim(c).try_cast("bigint")))
-    iso = F.when(~c.rlike(_INT_TEXT), c.try_cast("timestamp"))
+    iso = F.when(c.rlike(_DATED_TEXT), c.try_cast("timestamp"))
     return F.date_trunc("millisecond", F.coalesce(millis, iso))
 
 

@@ -38,6 +38,19 @@ def _value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def _bad_json() -> Column:
+    """True for invalid UTF-8, for text that is no JSON object, and for text after the object."""
+    ended = F.rtrim(F.regexp_replace(_value_text(), r"[\r\n\t]+$", "")).endswith("}")
+    return ~F.is_valid_utf8(_value_text()) | F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | ~ended
+
+
+def _last_of_each_name(entries: Column) -> Column:
+    """A map read from JSON in which a repeated name keeps its last value only."""
+    names = F.map_keys(entries)
+    last = F.filter(F.map_entries(entries), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.map_from_entries(last)
+
+
 def _parse_once(raw: DataFrame, parsed: Column) -> DataFrame:
     """Add the parsed record as ``_j``, evaluated once per record.
 
@@ -78,10 +91,7 @@ def _with_outcome_cdc(raw: DataFrame, topic: str) -> DataFrame:
         bad_times = bad_times | P.bad_time(after[f])
     outcome = (
         F.when(F.col("value").isNull(), "tombstone")
-        .when(
-            ~F.is_valid_utf8(_value_text()) | F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(),
-            "bad_json",
-        )
+        .when(_bad_json(), "bad_json")
         .when(after.isNull(), "delete")
         .when(after[key_json].isNull(), "null_key")
         .when(bad_times, "bad_time")
@@ -127,10 +137,7 @@ def _with_outcome_baselines(raw: DataFrame) -> DataFrame:
     parsed = _parse_once(raw, F.from_json(_value_text(), S.baseline_json_schema(), {"columnNameOfCorruptRecord": "_corrupt"}))
     outcome = (
         F.when(F.col("value").isNull(), "tombstone")
-        .when(
-            ~F.is_valid_utf8(_value_text()) | F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(),
-            "bad_json",
-        )
+        .when(_bad_json(), "bad_json")
         .when(F.col("_j.customerId").isNull(), "null_key")
         .when(P.bad_time(F.col("_j.computedAt")), "bad_time")
         .otherwise("ok")
@@ -138,6 +145,12 @@ def _with_outcome_baselines(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
+def _numbers(c: Column, kind: str) -> Column:
+    """A map of numbers: entries without one are absent, and so is a missing map."""
+    known = F.map_filter(F.transform_values(_last_of_each_name(c), lambda k, v: v.try_cast(kind)), lambda k, v: v.isNotNull())
+    return F.coalesce(known, F.create_map().cast(f"map<string,{kind}>"))
+
+
 def _baseline_value(name: str, kind: str) -> Column:
     c = F.col("_j")[name]
     if kind == "dbl":
@@ -147,13 +160,9 @@ def _baseline_value(name: str, kind: str) -> Column:
     if kind == "arr":
         return F.coalesce(F.transform(c, lambda x: x.try_cast("double")), F.array().cast("array<double>"))
     if kind == "dmap":
-        return F.coalesce(
-            F.transform_values(c, lambda k, v: v.try_cast("double")), F.create_map().cast("map<string,double>")
-        )
+        return _numbers(c, "double")
     if kind == "imap":
-        return F.coalesce(
-            F.transform_values(c, lambda k, v: v.try_cast("int")), F.create_map().cast("map<string,int>")
-        )
+        return _numbers(c, "int")
     raise ValueError(kind)
 
 
@@ -171,7 +180,7 @@ def decode_baselines(raw: DataFrame, keep_counterparts: bool = False) -> DataFra
     cols += [_baseline_value(name, kind).alias(out) for name, out, kind in S.BASELINE_FIELDS]
     cols += ["record_partition", "record_offset", "record_ts"]
     if keep_counterparts:
-        cols.append(F.col("_j.counterparts").alias("counterparts_json"))
+        cols.append(_last_of_each_name(F.col("_j.counterparts")).alias("counterparts_json"))
     return df.select(*cols)
 
 

@@ -14,6 +14,7 @@ from ..config import BASELINE_TOPIC
 from . import decode as D
 from .schemas import RAW_COLUMNS
 
+SPREAD_SETTING = "pulsebank.replay.partitions"
 RAW_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
@@ -24,14 +25,13 @@ def topic_path(root: str, topic: str) -> str:
 def read_raw(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Batch read of one topic replay, with record columns named for the decoders.
 
-    JSON decoding is the costly step before the first shuffle.  A replay stored in fewer
-    files than the cluster has cores (one small file) is spread round-robin first so the
-    decoding runs on every core; large replays already have many files and are read as
-    they are."""
+    Spark splits the files.  A replay kept as one file with one row group can't be split, so
+    one task would decode all of it; for such a replay set ``pulsebank.replay.partitions`` in
+    the session to deal its records to that many tasks first."""
     df = spark.read.parquet(topic_path(root, topic)).select(*RAW_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        df = df.repartition(cores)
+    partitions = spark.conf.get(SPREAD_SETTING, None)
+    if partitions:
+        df = df.repartition(int(partitions))
     return D.raw_records(df)
 
 
