@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: The bytes that separate words: 0x20 and 0x09 to 0x0D.
 SPACE = np.zeros(256, bool)
