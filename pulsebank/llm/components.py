@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsebank.llm.storage import stored
+from pulsebank.llm.storage import stored, workspace
 
 
 def _both(edges: DataFrame) -> DataFrame:
@@ -24,17 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014) until nothing changes; each
     step is a grouped minimum and a join, and leaves at most as many edges as it was given.
     """
-    edges = stored(edges.where("a <> b").distinct(), "edges")
-    seen = None
-    while True:
-        pointed = _point(_both(edges))
-        large = pointed.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pointed = _point(large.where("a <> b").distinct())
-        small = pointed.select(F.col("b").alias("a"), F.col("least").alias("b")).union(pointed.select("a", F.col("least").alias("b")))
-        edges = stored(small.where("a <> b").distinct(), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    roots = edges.select(F.col("b").alias("node")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
+    with workspace(edges.sparkSession, "components") as folder:
+        edges = stored(edges.where("a <> b").distinct(), "edges", folder)
+        seen = None
+        while True:
+            pointed = _point(_both(edges))
+            large = pointed.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+            pointed = _point(large.where("a <> b").distinct())
+            small = pointed.select(F.col("b").alias("a"), F.col("least").alias("b")).union(pointed.select("a", F.col("least").alias("b")))
+            edges = stored(small.where("a <> b").distinct(), "edges", folder)
+            state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if state == seen:
+                break
+            seen = state
+        roots = edges.select(F.col("b").alias("node")).distinct()
+        found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        return stored(found.union(roots.select("node", F.col("node").alias("component"))), "components")

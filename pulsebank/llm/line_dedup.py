@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebank.llm.cuckoo import CuckooFilter
-from pulsebank.llm.storage import shared_folder, stored
+from pulsebank.llm.storage import stored, workspace
 from pulsebank.llm.text import BYTE_BASE, FOLD, SPACE, Texts, WORD_BASE, mix, powers, raw_texts, text_slices
 
 #: Shorter keys (in code points) are never taken out.
@@ -160,7 +160,7 @@ class LineIndex:
         held = self.references()
         common = held.groupBy("key", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= least)
         # read from a table, this side doesn't keep Spark from splitting the documents of a frequent line
-        common = stored(common, "common-lines")
+        common = stored(common, "common-lines", self.path)
         return held.join(common, ["key", "check"]).where(F.col("doc_id") < F.col("keeper")).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
@@ -196,6 +196,8 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """`drop_lines` for a corpus that is indexed for this purpose, below the checkpoint folder."""
-    index = LineIndex(docs.sparkSession, shared_folder(docs.sparkSession, "lines"))
-    index.add(docs)
-    return drop_lines(docs, index.repeated_lines())
+    with workspace(docs.sparkSession, "lines") as folder:
+        index = LineIndex(docs.sparkSession, folder)
+        index.add(docs)
+        repeated = stored(index.repeated_lines(), "repeated-lines")
+    return drop_lines(docs, repeated)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulsebank.llm.components import connected_components
 from pulsebank.llm.prefix_tree import PrefixTree
-from pulsebank.llm.storage import stored
+from pulsebank.llm.storage import stored, workspace
 from pulsebank.llm.text import Texts, split_words, text_slices, window_hashes
 
 #: N-grams are counted in 2**17 cells, whatever the input: each task sends that many counts at most.
@@ -96,7 +96,7 @@ def _cell_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
 _SIGNATURES = "doc_id long, key long, size long, print binary, sketch binary, prefix array<long>"
 
 
-def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray, folder: str) -> DataFrame:
     """For each document the size of its set, a fingerprint and a sketch of it, and its prefix.
 
     A similar set shares at least `percent` / 100 of the elements, so it has one of the prefix.
@@ -122,7 +122,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, ranks: np.ndarray) -> Dat
                 )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
-    return stored(rows.mapInArrow(run, _SIGNATURES), "signatures")
+    return stored(rows.mapInArrow(run, _SIGNATURES), "signatures", folder)
 
 
 def _deal(parts: int, hot: int):
@@ -198,10 +198,10 @@ def _alike(percent: int):
     return run
 
 
-def _screened(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _screened(blocks: DataFrame, nodes: DataFrame, percent: int, folder: str) -> DataFrame:
     """Blocks without the sets that only share a common passage; blocks of many slices stay as they are."""
     sizes = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
-    sized = stored(blocks.join(sizes, "block"), "blocks")
+    sized = stored(blocks.join(sizes, "block"), "blocks", folder)
     parts = sized.count() // GROUP_SETS + 1
     small = sized.where(F.col("n") <= SLICE_SETS).select("block", "node", F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part"))
     compared = small.join(nodes.select("node", "size", "sketch"), "node").groupBy("part").applyInArrow(_alike(percent), "node long, block long")
@@ -254,11 +254,11 @@ def _link(percent: int):
     return run
 
 
-def _edges(sets: DataFrame, percent: int) -> DataFrame:
+def _edges(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Edges that connect the sets of every block as their similar pairs do."""
-    sets = stored(sets, "sets")
+    sets = stored(sets, "sets", folder)
     schema = "block long, a long, b long, alone boolean"
-    linked = stored(sets.groupBy("block", "slice").applyInArrow(_link(percent), schema), "links")
+    linked = stored(sets.groupBy("block", "slice").applyInArrow(_link(percent), schema), "links", folder)
     guests = linked.where("alone").select("block", F.col("a").alias("node")).distinct()
     if guests.isEmpty():
         return linked.select("a", "b")
@@ -286,19 +286,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     ranks, hot = _cell_ranks(docs, n)
-    signatures = _signatures(docs, n, percent, ranks)
-    sets = signatures.where("size > 0 and doc_id is not null").groupBy("print")
-    nodes = sets.agg(F.min(F.struct("doc_id", "key", "size", "sketch", "prefix")).alias("first")).select("print", F.col("first.doc_id").alias("node"), "first.*")
-    nodes = stored(nodes.drop("doc_id"), "nodes")
-    places = _places(_screened(_blocks(nodes, percent, hot), nodes, percent)).join(nodes.select("node", "key"), "node")
-    classes = connected_components(_edges(_ship(docs, places, n, ranks), percent))
-    labels = nodes.select("print", "node").join(classes, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    known = signatures.select("doc_id", "size", "print").join(labels, "print", "left")
-    return known.select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-    )
+    with workspace(docs.sparkSession, "ngram-join") as folder:
+        signatures = _signatures(docs, n, percent, ranks, folder)
+        sets = signatures.where("size > 0 and doc_id is not null").groupBy("print")
+        nodes = sets.agg(F.min(F.struct("doc_id", "key", "size", "sketch", "prefix")).alias("first")).select("print", F.col("first.doc_id").alias("node"), "first.*")
+        nodes = stored(nodes.drop("doc_id"), "nodes", folder)
+        places = _places(_screened(_blocks(nodes, percent, hot), nodes, percent, folder)).join(nodes.select("node", "key"), "node")
+        classes = connected_components(_edges(_ship(docs, places, n, ranks), percent, folder))
+        labels = nodes.select("print", "node").join(classes, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
+        known = signatures.select("doc_id", "size", "print").join(labels, "print", "left")
+        found = known.select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
+        )
+        return stored(found, "classes")
 
 
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +23,19 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to a shared folder and read them back, so they are computed once."""
-    path = shared_folder(rows.sparkSession, name)
+@contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for the tables that one job needs only while it runs; it goes with them."""
+    folder = shared_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write rows to a shared folder, or below a `workspace`, and read them back, so they are computed once."""
+    path = f"{folder}/{name}-{uuid.uuid4().hex}" if folder else shared_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
