@@ -14,6 +14,8 @@ SCALE = 256
 #: Vectors in one block of the index, and queries that visit a block together.
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 256
+#: Cells that a group of queries is copied to at least; each visits its own share of the blocks.
+CELLS = 32
 #: Quantised impact levels of a posting list.
 LEVELS = 8
 
@@ -113,9 +115,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     The table is cut into blocks, each with an index of its own.  Queries visit all blocks in
     groups, so a task holds one block and one group, and each block returns `k` rows per query.
+    The blocks that a group visits are dealt to cells, whose number grows with the table, so
+    few queries on a large table still use many tasks.
     """
     rows = valid_vectors(queries).groupBy("vec_id").agg(F.min("v").alias("v"))
     groups = rows.count() // BLOCK_VECTORS + 1
+    cells = vectors.count() // (8 * BLOCK_VECTORS) + CELLS
 
     def pack_group(key: tuple, table: pa.Table) -> pa.Table:
         parts = pa.Table.from_batches(_block_rows(_pack(table)), pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
@@ -130,11 +135,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("visit")
         .applyInArrow(pack_group, "visit int, size int, ids binary, vectors binary")
         .withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
     )
     blocks = valid_vectors(vectors).mapInArrow(pack_blocks, "size int, ids binary, vectors binary")
-    visits = blocks.withColumn("visit", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = blocks.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int"))
+    visits = dealt.withColumn("visit", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     found = (
-        visits.join(asked, ["visit", "size"])
+        visits.join(asked, ["visit", "cell", "size"])
         .select("size", "ids", "vectors", "query_ids", "queries")
         .mapInArrow(_search(k), "query_id long, vec_id long, score long")
     )
