@@ -1,8 +1,8 @@
 """Column expressions that turn raw JSON text into typed values.
 
-Every JSON leaf is first read as text (``from_json`` with string leaves keeps numbers and
-booleans as their JSON text), so one parse serves all typed conversions and a badly typed
-field never poisons the rest of the record.
+JSON leaves are first read as text (``from_json`` with string leaves keeps numbers as their
+JSON text), so one parse serves all typed conversions and a badly typed field never poisons
+the rest of the record.  Boolean fields are read as variants, which tell true from "true".
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ def text_col(c) -> Column:
 
 
 def parse_bool(c) -> Column:
-    """JSON true/false only; anything else (0/1, text) is null."""
-    c = text_col(c)
+    """Of a variant: JSON true/false only; anything else (0/1, text) is null."""
+    c = F.to_json(text_col(c))
     return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
 
 
 def parse_flag(c) -> Column:
-    """A loose flag: true, a nonzero number, or text of a nonzero integer."""
-    c = text_col(c)
-    num = c.try_cast("decimal(38,10)")
-    return (c == "true") | F.coalesce(num != 0, F.lit(False))
+    """Of a variant, a loose flag: true, a nonzero number, or text of a nonzero integer."""
+    c = F.to_json(text_col(c))
+    whole = F.regexp_extract(c, r'^"\s*([+-]?[0-9]+)\s*"$', 1).rlike("[1-9]")
+    return F.coalesce((c == "true") | whole | F.coalesce(c.try_cast("double") != 0, F.lit(False)), F.lit(False))
 
 
 def parse_decimal(c, precision: int = 18, scale: int = 2) -> Column:

@@ -58,22 +58,35 @@ def baseline_versions(baselines: DataFrame) -> DataFrame:
     return best.withColumn("valid_to", F.lead("computed_at").over(w)).withColumn("has_counterparts", has_cp)
 
 
-def attach_version(events: DataFrame, versions: DataFrame, payload: list, only=None) -> DataFrame:
+def customer_spans(versions: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each customer's time, cut at the baseline versions, for `attach_version`.
+
+    ``anchors`` holds one row per customer.  Its columns go with every span, also the one
+    before the first version, so a single join finds both the version and the anchor."""
+    every = anchors.unionByName(versions.drop("valid_to"), allowMissingColumns=True)
+    customer = Window.partitionBy("customer_id")
+    own = [c for c in anchors.columns if c != "customer_id"]
+    return every.withColumn("valid_to", F.lead("computed_at").over(customer.orderBy(F.asc_nulls_first("computed_at")))).withColumns(
+        {c: F.max(c).over(customer) for c in own}
+    )
+
+
+def attach_version(events: DataFrame, versions: DataFrame, payload: list, keep: tuple = ()) -> DataFrame:
     """Left as-of join: each event row gets the version in force at its ``ts`` plus the
-    chosen payload columns (prefixed ``b_``).  ``only`` restricts matching to some rows."""
+    chosen payload columns (prefixed ``b_``) and those in ``keep`` (under their own names)."""
     v = versions.select(
         F.col("customer_id").alias("_v_customer"),
         F.col("computed_at").alias("b_version"),
         F.col("valid_to").alias("_v_to"),
         *[F.col(c).alias(f"b_{c}") for c in payload],
+        *keep,
     )
+    ts = F.coalesce(events["ts"], F.timestamp_millis(F.lit(0)))
     cond = (
         (events["customer_id"] == v["_v_customer"])
-        & (v["b_version"] <= events["ts"])
-        & (v["_v_to"].isNull() | (events["ts"] < v["_v_to"]))
+        & (v["b_version"].isNull() | (v["b_version"] <= ts))
+        & (v["_v_to"].isNull() | (ts < v["_v_to"]))
     )
-    if only is not None:
-        cond = cond & only
     return events.join(v, cond, "left").drop("_v_customer", "_v_to")
 
 

@@ -164,11 +164,11 @@ def profile(spark: SparkSession, root: str, *topics: str, feature_categories=Non
     return PF.build_profile(**inputs, feature_categories=feature_categories)
 
 
-def full_profile(spark: SparkSession, root: str, with_counterparts: bool = True) -> DataFrame:
+def full_profile(spark: SparkSession, root: str, with_counterparts: bool = True, side_rows: bool = False) -> DataFrame:
     """The feature row from every input, with counterpart histories matched."""
     ts = _ts(spark, root)
     inputs = ts.profile_inputs("transactions", "app_events", *ALL_INPUTS)
-    prof = PF.build_profile(**inputs)
+    prof = PF.build_profile(**inputs, side_rows=side_rows)
     if with_counterparts:
         prof = PF.counterpart_matches(prof, inputs[BASELINE_TOPIC])
     return prof
@@ -607,13 +607,42 @@ def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return p.drop("description", "ts_known")
 
 
+# What side updates change in a profile.
+SIDE_STATE = {
+    "balance",
+    "balance_delta",
+    "crm_segment",
+    "has_mortgage",
+    "has_investments",
+    "push_opt_in",
+    "crm_clv",
+    "has_manager",
+    "avg_session_s",
+    "crm_push_ignore_streak",
+    "credit_line_usage_pct",
+    "days_past_due",
+    "avg_payment_delay_days",
+    "segment",
+    "clv",
+    "active_pattern",
+    "cards",
+    "push_ignore_streak",
+    "last_update_ts",
+}
+
+
 def customer_profile_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Profile of every customer after its last hot event."""
-    p = profile_snapshots(spark, root)
+    """Current profile of every customer: as its last hot event left it, with the side state
+    after all updates, later ones too.  A customer without hot events has its last update."""
+    p = full_profile(spark, root, with_counterparts=False, side_rows=True).drop("description", "ts_known")
+    order = F.struct("ts", TL.kind_rank(F.col("event_kind")), "event_id", "record_partition", "record_offset")
+    fields = [c for c in p.columns if c != "customer_id"]
     last = p.groupBy("customer_id").agg(
-        F.max_by(F.struct(*[c for c in p.columns if c != "customer_id"]), F.struct("ts", "event_kind", "event_id", "record_partition", "record_offset")).alias("p")
+        F.max_by(F.struct(*fields), F.when(F.col("event_kind").isin("TRANSACTION", "APP"), order)).alias("event"),
+        F.max_by(F.struct(*fields), order).alias("now"),
     )
-    return last.select("customer_id", "p.*")
+    event = F.coalesce("event", "now")
+    return last.select("customer_id", *[(F.col("now") if c in SIDE_STATE else event)[c].alias(c) for c in fields])
 
 
 def learn_intent_scorer(spark: SparkSession, root: str) -> DataFrame:

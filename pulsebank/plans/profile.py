@@ -32,6 +32,7 @@ from ..config import (
     WIRE_CHANNELS,
     RuleConfig,
 )
+from ..functions.parse import epoch_ms
 from ..operators import baselines as BL
 from ..operators import timeline as TL
 from ..sources.decode import decode_baseline_counterparts
@@ -102,16 +103,22 @@ def build_timeline(
     customers: DataFrame | None = None,
     baselines: DataFrame | None = None,
 ) -> DataFrame:
-    """Timeline rows with the baseline version in force attached to hot rows."""
+    """Timeline rows with ``anchor_ms``, the time of the customer's first timed hot event, and
+    on hot rows the baseline version in force.
+
+    Both come from one join on the customer.  The rows are dealt anew after it, so adaptive
+    execution can split a customer with a large share of them."""
     hot = TL.hot_events(transactions, app_events)
     sides = [_card_states(s) if "c_card_id" in s.columns else s for s in TL.side_rows(accounts, crm_profiles, loans, cards, customers)]
     tl = TL.timeline(hot, sides)
     for name, dtype in SIDE_FIELDS.items():
         if name not in tl.columns:
             tl = tl.withColumn(name, F.lit(None).cast(dtype))
+    anchors = hot.where("ts_known").groupBy("customer_id").agg(F.min(epoch_ms("ts")).alias("anchor_ms"))
     if baselines is not None:
-        versions = BL.baseline_versions(baselines)
-        tl = BL.attach_version(tl, versions, BASELINE_PAYLOAD, only=F.col("is_hot"))
+        spans = BL.customer_spans(BL.baseline_versions(baselines), anchors)
+        tl = BL.attach_version(tl, spans, BASELINE_PAYLOAD, keep=("anchor_ms",))
+        tl = tl.withColumns({c: F.when(F.col("is_hot"), F.col(c)) for c in ["b_version", *(f"b_{p}" for p in BASELINE_PAYLOAD)]})
         cat = F.col("merchant_category")
         tl = (
             tl.withColumn(
@@ -148,6 +155,7 @@ def build_timeline(
         }
         for name, dtype in nulls.items():
             tl = tl.withColumn(name, F.lit(None).cast(dtype))
+        tl = tl.join(anchors, "customer_id", "left")
     return tl
 
 
@@ -227,8 +235,10 @@ def build_profile(
     baselines: DataFrame | None = None,
     feature_categories: list[str] | None = None,
     rules: RuleConfig = DEFAULT_RULES,
+    side_rows: bool = False,
 ) -> DataFrame:
     """The feature row: one row per hot-event record with every profile field after it.
+    With ``side_rows``, side updates get one too.
 
     ``baselines`` are decoded baselines with ``counterparts_json`` kept.  ``feature_categories``
     lists the feature-category spellings to count in ``feature_counts`` (the three known ones
@@ -250,9 +260,6 @@ def build_profile(
     w90_avg = F.col("b_w90_avg_amt")
     zero_dec = F.lit(0).cast("decimal(18,2)")
 
-    # Epoch anchor: first timed hot event of the customer (a small aggregate joined back).
-    anchors = tl.where(is_hot & F.col("ts_known")).groupBy("customer_id").agg(F.min("t_ms").alias("anchor_ms"))
-    tl = tl.join(anchors, "customer_id", "left")
     chunk = (
         F.when(is_hot & ~F.col("ts_known"), F.lit(NULL_CHUNK))
         .when(F.col("anchor_ms").isNull(), F.lit(0))
@@ -263,10 +270,9 @@ def build_profile(
         ((w90_avg > 0) & (x.cast("double") > F.lit(rules.significant_factor) * w90_avg))
         | F.col("merchant_category").isin(*rules.sensitive_categories)
     )
-    # The joins above leave the rows hash-partitioned by customer alone, which Spark would
+    # The join above leaves the rows hash-partitioned by customer alone, which Spark would
     # accept for (customer, chunk) windows; repartition explicitly so a customer's chunks
-    # land in different tasks.  The customer-keyed joins themselves are split by adaptive
-    # execution when one customer's partition is skewed.
+    # land in different tasks.
     tl = (
         tl.withColumn("chunk", chunk)
         .repartition("customer_id", "chunk")
@@ -496,7 +502,7 @@ def build_profile(
             F.when(F.col("b_version").isNotNull(), cat_key).otherwise(cat_null_key),
         ),
     )
-    hot = t4.where(is_hot).select(
+    hot = (t4 if side_rows else t4.where(is_hot)).select(
         "*",
         F.coalesce(F.col("_crm_in"), F.col("_crm_p")).alias("crm_c"),
         F.coalesce(F.col("_loan_in"), F.col("_loan_p")).alias("loan_c"),

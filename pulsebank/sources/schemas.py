@@ -206,10 +206,15 @@ COUNTERPART_FIELDS = [
 ]
 
 
+def _leaf(name: str, kind: str) -> T.StructField:
+    """Text for every kind but booleans: there, quoted text must stay apart from true and false."""
+    return T.StructField(name, T.VariantType() if kind == "bool" else T.StringType())
+
+
 def cdc_json_schema(topic: str) -> T.StructType:
-    """``from_json`` schema of a CDC record: text leaves under ``after`` plus a column that
+    """``from_json`` schema of a CDC record: the leaves under ``after`` plus a column that
     receives unparseable input."""
-    after = T.StructType([T.StructField(f, T.StringType()) for f, _, _ in CDC_FIELDS[topic]])
+    after = T.StructType([_leaf(f, kind) for f, _, kind in CDC_FIELDS[topic]])
     return T.StructType([T.StructField("after", after), T.StructField("_corrupt", T.StringType())])
 
 
@@ -217,7 +222,7 @@ def baseline_json_schema() -> T.StructType:
     fields = [
         T.StructField("customerId", T.StringType()),
         T.StructField("computedAt", T.StringType()),
-        T.StructField("isColdStart", T.StringType()),
+        _leaf("isColdStart", "bool"),
     ]
     for name, _, kind in BASELINE_FIELDS:
         if kind == "arr":
@@ -234,7 +239,7 @@ def baseline_json_schema() -> T.StructType:
 
 def counterpart_json_schema() -> T.StructType:
     return T.StructType(
-        [T.StructField(f, T.StringType()) for f, _, _, _ in COUNTERPART_FIELDS]
+        [_leaf(f, kind) for f, _, kind, _ in COUNTERPART_FIELDS]
         + [T.StructField("_corrupt", T.StringType())]
     )
 

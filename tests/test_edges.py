@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsebank.operators import builder as B
 from pulsebank.operators import scoring as SC
+from pulsebank.plans import jobs as J
 from pulsebank.sources import decode as D
 from pulsebank.streaming import jobs as S
 from pulsebank.streaming import profiles as PR
@@ -41,6 +42,31 @@ def test_baseline_maps_drop_nulls_and_keep_the_last_of_a_repeated_name(spark):
     assert sorted((r.token, 2 in tuple(r), 5 in tuple(r)) for r in rows) == [("x", True, False), ("y", False, True)]
 
 
+def test_quoted_booleans_are_text(spark):
+    event = '{"after":{"event_id":"E%d","customer_id":"C1","is_push_opened":%s}}'
+    values = ("true", "false", '"true"', "1", "null")
+    events = D.decode_cdc(_raw(spark, *(event % (i, v) for i, v in enumerate(values))), "app_events")
+    assert [r.is_push_opened for r in events.orderBy("record_offset").collect()] == [True, False, None, None, None]
+    flags = {"true": True, '"true"': False, "2": True, "0": False, '"3"': True, '"0"': False, '"0.5"': False, "null": False, "false": False}
+    baseline = '{"customerId":"C1","isColdStart":%s,"counterparts":{"x":{"isRecurring":"true","isSubscription":true}}}'
+    decoded = D.decode_baselines(_raw(spark, *(baseline % v for v in flags)), keep_counterparts=True)
+    assert [r.is_cold_start for r in decoded.orderBy("record_offset").collect()] == list(flags.values())
+    assert {(r.is_recurring, r.is_subscription) for r in D.decode_baseline_counterparts(decoded).collect()} == {(False, True)}
+
+
+def test_latest_profile_has_later_side_updates(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = {r.customer_id: r for r in J.customer_profile_latest(spark, root).collect()}
+    order = F.struct("record_ts", "profile_id", "record_partition", "record_offset")
+    crm = J.decode_crm_profiles(spark, root).groupBy("customer_id").agg(F.max_by(F.struct("segment", "push_ignore_streak"), order).alias("crm"))
+    rows = crm.where("customer_id IS NOT NULL").collect()
+    assert rows
+    for r in rows:
+        assert (found[r.customer_id].crm_segment, found[r.customer_id].crm_push_ignore_streak) == (r.crm.segment, r.crm.push_ignore_streak or 0)
+    hot = J.hot_events(spark, root).where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.max("ts").alias("ts")).collect()
+    assert all(found[r.customer_id].ts == r.ts for r in hot)
+
+
 def test_trend_buckets_hold_their_first_instant(spark):
     as_of = 1_775_001_600_000
     ages = {1: 1, 7 * DAY: 2, 7 * DAY + 1: 4, 28 * DAY: 8, 90 * DAY: 16, 180 * DAY: 32, 0: 64, 180 * DAY + 1: 128}
