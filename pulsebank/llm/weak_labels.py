@@ -139,8 +139,9 @@ def classify(docs: DataFrame) -> DataFrame:
 
     p_votes is the posterior of the document's votes, score the trained scorer's probability that
     the document is good, kept whether it is at least one half.  All documents count for the
-    posteriors.  Only the scorer is fitted on a sample: the `TRAINING_DOCS` documents with the
-    least hashes among those of up to `TRAINING_BYTES`.
+    posteriors.  Only the scorer is fitted on a sample: the `TRAINING_DOCS` rows with the least
+    hashes among those with a text of up to `TRAINING_BYTES`.  The hash takes in the doc_id, so
+    copies of one text can't fill the sample.
 
     A null or empty text scores 0 and isn't kept.  Rows are independent: repeated rows give repeated
     results, null ids stay null, and other columns of `docs` are not read.
@@ -150,15 +151,21 @@ def classify(docs: DataFrame) -> DataFrame:
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(vote(rule_values(texts)) @ power)], ["code"])
+                sizes = np.diff(texts.offsets)
+                short = (sizes > 0) & (sizes <= TRAINING_BYTES)
+                yield pa.RecordBatch.from_arrays([pa.array(vote(rule_values(texts)) @ power), pa.array(short)], ["code", "short"])
 
-    seen = docs.select("text").mapInArrow(votes, "code long").groupBy("code").count().toArrow()
+    counted = docs.select("text").mapInArrow(votes, "code long, short boolean").groupBy("code")
+    seen = counted.agg(F.count("*").alias("count"), F.count_if("short").alias("short")).toArrow()
     codes, counts = seen.column("code").to_numpy(), seen.column("count").to_numpy()
     posterior = np.full(3 ** len(RULES), 0.5)
     posterior[codes] = fit_votes(codes[:, None] // power % 3, counts)
 
-    short = docs.select("text").where(F.octet_length("text").between(1, TRAINING_BYTES))
-    sample = short.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS).toArrow().column("text").combine_chunks()
+    # about twice as many rows as needed lie below this bound, so few texts are sorted at any size
+    share = min(1.0, 2 * TRAINING_DOCS / max(1, sum(seen.column("short").to_pylist())))
+    bound = min(2**63 - 1, int(share * 2**64) - 2**63)
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text").where(F.octet_length("text").between(1, TRAINING_BYTES))
+    sample = drawn.where(F.col("draw") <= bound).orderBy("draw", "text").limit(TRAINING_DOCS).toArrow().column("text").combine_chunks()
     if len(sample):
         targets = np.concatenate([posterior[vote(rule_values(texts)) @ power] for texts in text_slices(sample)])
         weights, bias = fit_scorer(sample, targets)
