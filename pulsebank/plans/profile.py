@@ -2,10 +2,8 @@
 
 All inputs are put on one timeline per customer (see :mod:`pulsebank.operators.timeline`),
 the baseline version in force is attached with an as-of join, and every profile field is a
-window expression over that timeline.  All windows are partitioned by ``customer_id`` (alone
-or with the 7-day epoch, the baseline version, the category or the card), so the plan has a
-single exchange of the timeline, hash-partitioned on ``customer_id``; the rest are local
-sorts.  Wide baseline payloads (maps) are reduced to the event's own values before the
+window expression over that timeline.  Windows over events are partitioned by customer and
+7-day chunk, so a busy customer is spread over many tasks.  Wide baseline payloads (maps) are reduced to the event's own values before the
 sort, so only scalars travel through it.
 
 Semantics:
