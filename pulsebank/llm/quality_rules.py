@@ -120,18 +120,19 @@ def boilerplate(docs: DataFrame) -> DataFrame:
 
 
 def _boilerplate_by_text(docs: DataFrame) -> DataFrame:
-    """For each text of a host that holds boilerplate: host, key, lines (hashes) and their characters."""
+    """For each text of a host that holds boilerplate: host, key, lines (hashes) and their characters.
+
+    Copies of a text have the same lines at the same places, and count as one text.
+    """
     lines = (
-        docs.select("host", F.xxhash64("text").alias("key"), "text")
-        .select("host", "key", F.explode(_lines("text")).alias("line"))
-        .select("host", "key", _line_hash(F.col("line")).alias("line"), F.char_length("line").alias("chars"))
+        docs.select("host", F.xxhash64("text").alias("key"), F.posexplode(_lines("text")).alias("at", "line"))
+        .select("host", "key", "at", _line_hash(F.col("line")).alias("line"), F.char_length("line").alias("chars"))
     )
     return (
         lines.join(stored(boilerplate(docs), "boilerplate"), ["host", "line"])
-        .groupBy("host", "key", "line")
-        .agg(F.max("chars").alias("chars"), F.count("*").alias("n"))
+        .distinct()
         .groupBy("host", "key")
-        .agg(F.collect_list("line").alias("lines"), F.sum(F.col("chars") * F.col("n")).alias("line_chars"))
+        .agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("line_chars"))
     )
 
 

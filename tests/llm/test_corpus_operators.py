@@ -220,6 +220,15 @@ def test_quality_rules_take_out_what_a_host_repeats(spark):
     assert cleaned == dict(enumerate(own))
 
 
+def test_quality_rules_keep_copies_of_a_clean_text(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(12)]
+    menu = "Home About Contact"
+    texts = [f"{menu}\n{t}" for t in own] + [f"{menu}\n{own[0]}"] * 40
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert quality_rules.judge(docs).where("kept").count() == len(texts)
+    assert sorted(r.text for r in quality_rules.clean(docs).collect()) == sorted(own + own[:1] * 40)
+
+
 def test_repeated_passages_equal_all_windows(docs, nothing):
     rows = [(r[0], WORD.findall(r[1] or "")) for r in made_up_rows()]
     times = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
