@@ -17,9 +17,8 @@ SYMBOL = r"[#*$%&|<>]"
 #: A text needs so many words, and at most so many percent of them in repeated 3-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED = 50
-#: A line is boilerplate of a host if so many of its texts, and so many percent of them, hold it.
+#: A line is boilerplate of a host if so many of its texts hold it, however many texts the host has.
 LINE_TEXTS = 10
-LINE_PERCENT = 20
 #: A text is depleted if less than so many percent of its characters lie outside boilerplate.
 LEAST_LEFT = 20
 
@@ -106,7 +105,7 @@ def boilerplate(docs: DataFrame) -> DataFrame:
     copies of one text don't make its lines boilerplate.
     """
     texts = docs.select("host", F.xxhash64("text").alias("key"), F.explode(F.array_distinct(_lines("text"))).alias("line"))
-    held = (
+    return (
         texts.where(F.trim("line") != "")
         .select("host", "key", _line_hash(F.col("line")).alias("line"))
         .groupBy("host", "line", "key")
@@ -114,9 +113,8 @@ def boilerplate(docs: DataFrame) -> DataFrame:
         .groupBy("host", "line")
         .agg(F.count("one").alias("texts"))
         .where(F.col("texts") >= LINE_TEXTS)
+        .select("host", "line")
     )
-    hosts = docs.select("host", F.xxhash64("text").alias("key")).distinct().groupBy("host").agg(F.count("key").alias("all_texts"))
-    return held.join(hosts, "host").where(F.col("texts") * 100 >= F.col("all_texts") * LINE_PERCENT).select("host", "line")
 
 
 def _boilerplate_by_text(docs: DataFrame) -> DataFrame:

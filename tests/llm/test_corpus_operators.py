@@ -229,6 +229,13 @@ def test_quality_rules_keep_copies_of_a_clean_text(spark):
     assert sorted(r.text for r in quality_rules.clean(docs).collect()) == sorted(own + own[:1] * 40)
 
 
+def test_boilerplate_of_a_host_does_not_depend_on_its_size(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(100)]
+    rows = [(i, f"Home About Contact\n{t}" if i < 10 else f"Nine times\n{t}" if i < 19 else t, "a") for i, t in enumerate(own)]
+    cleaned = {r.doc_id: r.text for r in quality_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert cleaned == {i: t if i < 10 else rows[i][1] for i, t in enumerate(own)}
+
+
 def test_repeated_passages_equal_all_windows(docs, nothing):
     rows = [(r[0], WORD.findall(r[1] or "")) for r in made_up_rows()]
     times = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
