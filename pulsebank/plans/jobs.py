@@ -570,30 +570,35 @@ PROFILE_SNAPSHOT = [
 ]
 
 
-def enriched_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Feature row with patterns, market context, scores and decision for every hot event."""
-    p = patterns_frame(spark, root)
-    ctx = market_context(spark, root)
-    p = MK.market_attach(p, ctx, ["ecb_rate", "ecb_delta", "ecb_direction", "spread", "irs_10y", "inflation"])
+ENRICHED = [
+    *KEY,
+    "patterns",
+    "intent_class",
+    "risk_score",
+    "opportunity_score",
+    "urgency",
+    "next_action",
+    *PROFILE_SNAPSHOT,
+    "ecb_rate",
+    "spread",
+]
+
+
+def enrich(patterns: DataFrame, context: DataFrame) -> DataFrame:
+    """Feature rows with patterns, completed with market context, scores and decision."""
+    p = MK.market_attach(patterns, context, ["ecb_rate", "ecb_delta", "ecb_direction", "spread", "irs_10y", "inflation"])
     scored = SC.score_events(SC.score_request(p), SC.PatternScorer())
     return SC.decide_scored(scored)
 
 
+def enriched_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Feature row with patterns, market context, scores and decision for every hot event."""
+    return enrich(patterns_frame(spark, root), market_context(spark, root))
+
+
 def enrich_events_batch(spark: SparkSession, root: str) -> DataFrame:
     """The full batch job: one enriched record per hot event."""
-    e = enriched_frame(spark, root)
-    return e.select(
-        *KEY,
-        "patterns",
-        "intent_class",
-        "risk_score",
-        "opportunity_score",
-        "urgency",
-        "next_action",
-        *PROFILE_SNAPSHOT,
-        "ecb_rate",
-        "spread",
-    )
+    return enriched_frame(spark, root).select(*ENRICHED)
 
 
 def encode_enriched(spark: SparkSession, root: str) -> DataFrame:
