@@ -6,9 +6,7 @@
    elements, so each set is dealt out by those, and sets that share one form a block.  Short
    sketches then show of most sets that share no more than a passage that nothing there is
    similar to them.
-3. Blocks are cut into slices of bounded size.  A prefix tree joins the sets of a slice.  All
-   slices of a block hold its first set; sets that aren't connected to it there visit the
-   block's other slices.  So no pair is missed, and similar sets aren't compared in pairs.
+3. A prefix tree joins the whole sets of each block, in slices of bounded size (see `blocks`).
 4. Connected components of what the slices found give each document its class.
 """
 
@@ -22,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsebank.llm.components import connected_components
-from pulsebank.llm.prefix_tree import PrefixTree
+from pulsebank.llm.blocks import SLICE_SETS, document_classes, exact_edges
 from pulsebank.llm.storage import stored, workspace
-from pulsebank.llm.text import Texts, split_words, text_slices, window_hashes
+from pulsebank.llm.text import Texts, ngram_hashes, text_slices
 
 #: N-grams are counted in 2**17 cells, whatever the input: each task sends that many counts at most.
 CELL_BITS = 17
@@ -33,8 +30,6 @@ CELL_BITS = 17
 GROUP_ELEMENTS = 500_000
 #: An element that surely lies in so many sets is joined by plain grouping, which can be split.
 HOT_SETS = 50_000
-#: Sets in a slice of a block.
-SLICE_SETS = 256
 
 #: Bits of the sketch that shows for most pairs of sets that they differ too much.
 SKETCH_BITS = 2048
@@ -44,30 +39,13 @@ GROUP_SETS = 20_000
 _RANK = 1024  # ranks for each doubling of the count
 
 
-def _ngrams(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all n-grams of a slice, A-Z in lower case, and each text's first one.
-
-    A text of fewer words has one n-gram, its whole sequence of words.
-    """
-    words = split_words(texts, fold=True)
-    hashes, at = window_hashes(words, n)
-    lengths = np.diff(words.first)
-    for width in range(1, min(n, int(lengths.max(initial=0)) + 1)):
-        if (lengths == width).any():
-            short, where = window_hashes(words, width)
-            own = np.isin(where, words.first[:-1][lengths == width])
-            hashes, at = np.append(hashes, short[own] ^ np.uint64(width)), np.append(at, where[own])
-    order = np.argsort(at, kind="stable")
-    return hashes[order], np.searchsorted(at[order], words.first)
-
-
 def _rank(count: np.ndarray | float) -> np.ndarray:
     return np.floor(np.log2(np.asarray(count, np.float64) + 1) * _RANK).astype(np.int64)
 
 
 def _sets(texts: Texts, n: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
     """The set of each text: different elements in global order."""
-    hashes, first = _ngrams(texts, n)
+    hashes, first = ngram_hashes(texts, n)
     cells = ranks[(hashes & np.uint64(len(ranks) - 1)).astype(np.int64)]
     elements = (cells << 48) | (hashes >> np.uint64(16)).astype(np.int64)
     for a, b in zip(first[:-1], first[1:]):
@@ -82,7 +60,7 @@ def _cell_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                cells = (_ngrams(texts, n)[0] & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
+                cells = (ngram_hashes(texts, n)[0] & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
                 total += np.bincount(cells, minlength=1 << CELL_BITS)
         full = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["cell", "n"])
@@ -208,72 +186,6 @@ def _screened(blocks: DataFrame, nodes: DataFrame, percent: int, folder: str) ->
     return compared.union(sized.where(F.col("n") > SLICE_SETS).select("node", "block"))
 
 
-def _places(blocks: DataFrame) -> DataFrame:
-    """Deal each block's sets to slices; its first set goes to all of them."""
-    slices = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
-    slices = slices.select("block", F.ceil(F.col("n") / SLICE_SETS).cast("int").alias("slices"))
-    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
-    placed = blocks.join(slices, "block").withColumn("slice", F.when(F.col("node") == F.col("block"), everywhere).otherwise(F.array(own)))
-    return placed.groupBy("node").agg(F.collect_list(F.struct("block", "slices", "slice")).alias("places"))
-
-
-def _ship(docs: DataFrame, places: DataFrame, n: int, ranks: np.ndarray) -> DataFrame:
-    """The sets of all slices: block, slices, slice, node and elements."""
-    table = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(2)):
-                rows = batch.slice(texts.first, len(texts.offsets) - 1)
-                sets = [own.tobytes() for own in _sets(texts, n, table.value)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(sets, pa.binary())], ["node", "places", "elements"])
-
-    texts = docs.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("key"), "text")
-    rows = texts.join(places, ["node", "key"]).select("node", "places", "text")
-    shipped = rows.mapInArrow(run, "node long, places array<struct<block:long,slices:int,slice:array<int>>>, elements binary")
-    each = shipped.select("node", "elements", F.explode("places").alias("place"))
-    return each.select("place.block", "place.slices", F.explode("place.slice").alias("slice"), "node", "elements")
-
-
-def _link(percent: int):
-    """Join the sets of one slice: each with the least one that it is connected to."""
-
-    def run(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0].as_py()
-        nodes = table.column("node").to_numpy()
-        order = np.lexsort((nodes, nodes != block))
-        nodes = nodes[order]
-        sets = table.column("elements").take(pa.array(order)).to_pylist()
-        labels = PrefixTree([np.frombuffer(s, np.int64) for s in sets], percent).components()
-        least = np.full(len(nodes), np.iinfo(np.int64).max)
-        np.minimum.at(least, labels, nodes)
-        alone = (labels != labels[0]) & (table.column("slices")[0].as_py() > 1)
-        return pa.table({"block": pa.array([block] * len(nodes)), "a": pa.array(nodes), "b": pa.array(least[labels]), "alone": pa.array(alone)})
-
-    return run
-
-
-def _edges(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Edges that connect the sets of every block as their similar pairs do."""
-    sets = stored(sets, "sets", folder)
-    schema = "block long, a long, b long, alone boolean"
-    linked = stored(sets.groupBy("block", "slice").applyInArrow(_link(percent), schema), "links", folder)
-    guests = linked.where("alone").select("block", F.col("a").alias("node")).distinct()
-    if guests.isEmpty():
-        return linked.select("a", "b")
-    visits = (
-        sets.where("slices > 1")
-        .join(guests, ["block", "node"], "left_semi")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .where("other <> slice")
-        .select("block", "slices", F.col("other").alias("slice"), "node", "elements")
-    )
-    hosts = sets.where("slices > 1").join(guests.select("block").distinct(), "block", "left_semi")
-    met = hosts.unionByName(visits).groupBy("block", "slice").applyInArrow(_link(percent), schema)
-    return linked.select("a", "b").union(met.select("a", "b"))
-
-
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Class of every document: doc_id, n_shingles and component_id.
 
@@ -291,16 +203,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         sets = signatures.where("size > 0 and doc_id is not null").groupBy("print")
         nodes = sets.agg(F.min(F.struct("doc_id", "key", "size", "sketch", "prefix")).alias("first")).select("print", F.col("first.doc_id").alias("node"), "first.*")
         nodes = stored(nodes.drop("doc_id"), "nodes", folder)
-        places = _places(_screened(_blocks(nodes, percent, hot), nodes, percent, folder)).join(nodes.select("node", "key"), "node")
-        classes = connected_components(_edges(_ship(docs, places, n, ranks), percent, folder))
-        labels = nodes.select("print", "node").join(classes, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-        known = signatures.select("doc_id", "size", "print").join(labels, "print", "left")
-        found = known.select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-        )
-        return stored(found, "classes")
+        blocks = _screened(_blocks(nodes, percent, hot), nodes, percent, folder)
+        table = docs.sparkSession.sparkContext.broadcast(ranks)
+        edges = exact_edges(docs, nodes, blocks, lambda texts: _sets(texts, n, table.value), percent, folder)
+        return stored(document_classes(signatures, nodes, edges), "classes")
 
 
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebank.llm import encoding, line_dedup, ngram_join, packing, quality_rules, sharding, substring_dedup, token_counts, topk_search, weak_labels
+from pulsebank.llm import (
+    encoding,
+    fill_middle,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality_rules,
+    setsketch,
+    sharding,
+    substring_dedup,
+    token_counts,
+    topk_search,
+    vector_codes,
+    weak_labels,
+)
 
 SHARDS = 8
 CONTEXT_TOKENS = 2048
@@ -82,3 +97,21 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document by a classifier trained on weak labels."""
     return weak_labels.classify(documents(spark, root))
+
+
+def sketched_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose sets of 4-word shingles are at least 80 percent alike, by class."""
+    return setsketch.near_duplicates(documents(spark, root), n=4, percent=80)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(spark.read.parquet(f"{root}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle training text."""
+    framed = fill_middle.frame_texts(documents(spark, root))
+    return fill_middle.digests(fill_middle.fill_in_middle(framed))

@@ -23,6 +23,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made with `shared_folder`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[str]:
     """A new shared folder for the tables that one job needs only while it runs; it goes with them."""
@@ -30,8 +36,7 @@ def workspace(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove(spark, folder)
 
 
 def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:

@@ -135,3 +135,20 @@ def window_hashes(words: Words, width: int, base: int = WORD_BASE) -> tuple[np.n
     inside = np.cumsum(steps, dtype=np.int8)[:n] > 0
     at = np.flatnonzero(inside)
     return hashes[at], at
+
+
+def ngram_hashes(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of a slice, A-Z in lower case, and each text's first one.
+
+    A text of fewer words has one n-gram, its whole sequence of words.
+    """
+    words = split_words(texts, fold=True)
+    hashes, at = window_hashes(words, n)
+    lengths = np.diff(words.first)
+    for width in range(1, min(n, int(lengths.max(initial=0)) + 1)):
+        if (lengths == width).any():
+            short, where = window_hashes(words, width)
+            own = np.isin(where, words.first[:-1][lengths == width])
+            hashes, at = np.append(hashes, short[own] ^ np.uint64(width)), np.append(at, where[own])
+    order = np.argsort(at, kind="stable")
+    return hashes[order], np.searchsorted(at[order], words.first)

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small made-up texts with odd rows among them."""
 
+import hashlib
 import math
 import os
 import random
@@ -11,19 +12,24 @@ import numpy as np
 import pytest
 
 from pulsebank.llm import (
+    blocks,
     encoding,
+    fill_middle,
     line_dedup,
     ngram_join,
     packing,
     quality_rules,
+    setsketch,
     sharding,
     substring_dedup,
     token_counts,
     topk_search,
+    vector_codes,
     weak_labels,
 )
 from pulsebank.llm.components import connected_components
 from pulsebank.llm.cuckoo import CuckooFilter
+from pulsebank.llm.frames import FramedText
 from pulsebank.llm.storage import shared_folder
 from pulsebank.llm.transducer import Transducer, compile_transducer
 
@@ -180,6 +186,7 @@ def shingle_classes(rows, n, percent):
 @pytest.mark.parametrize("slice_sets,hot_sets", [(256, 50_000), (3, 0)])
 def test_near_duplicates_equal_all_pairs(docs, nothing, monkeypatch, slice_sets, hot_sets):
     monkeypatch.setattr(ngram_join, "SLICE_SETS", slice_sets)
+    monkeypatch.setattr(blocks, "SLICE_SETS", slice_sets)
     monkeypatch.setattr(ngram_join, "HOT_SETS", hot_sets)
     assert found(ngram_join.near_duplicates(docs, 3, 70)) == shingle_classes(made_up_rows(), 3, 70)
     if slice_sets > 3:
@@ -283,3 +290,128 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, docs):
         rows = spark.createDataFrame(out.collect(), docs.schema)
     assert 0 < rows.count() < docs.count()
     assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() > 0
+
+
+@pytest.mark.parametrize("slice_sets", [256, 3])
+def test_sketched_duplicates_equal_all_pairs(docs, nothing, monkeypatch, slice_sets):
+    monkeypatch.setattr(setsketch, "SLICE_SETS", slice_sets)
+    monkeypatch.setattr(blocks, "SLICE_SETS", slice_sets)
+    rows = setsketch.near_duplicates(docs, 4, 80)
+    assert found(rows.drop("kept")) == shingle_classes(made_up_rows(), 4, 80)
+    assert rows.where("doc_id is not null and kept <> (doc_id = component_id)").count() == 0
+    if slice_sets > 3:
+        assert setsketch.near_duplicates(nothing).count() == 0
+
+
+def test_registers_merge_and_agree_as_often_as_sets_overlap():
+    rng = np.random.default_rng(4)
+    for size in (5, 40, 3000):
+        agree = []
+        for _ in range(40):
+            both, one, two = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size * 8 // 10, size // 10 or 1, size // 10 or 1))
+            sets = [np.append(both, one), np.append(both, two), np.concatenate([both, one, two])]
+            a, b, union = setsketch.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+            assert (np.maximum(a, b) == union).all()
+            agree.append((a == b).mean() - len(both) / len(sets[2]))
+        assert abs(np.mean(agree)) < 0.02
+
+
+def test_pairs_at_the_least_similarity_stay_possible():
+    rng = np.random.default_rng(6)
+    missed = far = 0
+    for _ in range(300):
+        both, one, two, other = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (80, 5, 15, 100))
+        sets = [np.append(both, one), np.append(both, two), np.append(both[:40], other)]
+        a, b, c = setsketch.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+        sizes = np.array([len(s) for s in sets])
+        missed += not setsketch.possible((a > b).sum(), (a < b).sum(), sizes[0], sizes[1], 80)
+        far += bool(setsketch.possible((a > c).sum(), (a < c).sum(), np.array(100), np.array(100), 80))
+    assert missed == 0 and far == 0
+
+
+def plain_codes(rows, parts, entries, rounds):
+    """Codes, errors and codebooks by comparing every part with every entry."""
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    width = len(rows[0][1]) // parts
+    cut = {i: [v[p * width : (p + 1) * width] for p in range(parts)] for i, v in whole.items()}
+    books = [[cut[i][p] for i in sorted(cut)[:entries]] for p in range(parts)]
+
+    def best(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[best(v[p], book)[1]].append(v[p])
+            books[p] = [[sum(c) // len(c) for c in zip(*members[k])] if members[k] else entry for k, entry in enumerate(book)]
+    found = {i: [best(v[p], books[p]) for p in range(parts)] for i, v in cut.items()}
+    return {i: ("".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f)) for i, f in found.items()}, books
+
+
+def test_vector_codes_equal_plain_k_means(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i * 2, [float(x) for x in rng.normal(size=8) / 3]) for i in range(400)]
+    rows += [(801 + i, rows[i % 5][1]) for i in range(15)]
+    odd = [(3, None), (5, [1.0, None] * 4), (7, [math.inf] * 8), (9, [math.nan] * 8)]
+    labelled = [(*r, i % 3 or None, "own") for i, r in enumerate(rows + odd)]
+    vectors = spark.createDataFrame(labelled, "vec_id long, embedding array<double>, label int, codes string").repartition(5)
+    codes, books = vector_codes.compress(vectors, parts=4, entries=20)
+    want, want_books = plain_codes(rows, 4, 20, 4)
+    assert {r.vec_id: (r.code, r.error) for r in codes.collect()} == want and books.tolist() == want_books
+    sums = Counter()
+    for i, (vec_id, *_) in enumerate(rows):
+        sums[i % 3 or None] += want[vec_id][1]
+    labels = {r[0]: r[2] for r in labelled}
+    assert {r.vec_id: r.label_error for r in vector_codes.with_label_errors(codes).collect()} == {i: sums[labels[i]] for i in want}
+    decoded = {r.vec_id: r.embedding for r in vector_codes.decode(codes, books).collect()}
+    assert np.allclose(decoded[0][:2], np.array(want_books[0][int(want[0][0][:2], 16)]) / 1024)
+    few, none = (vector_codes.compress(vectors.where(w), parts=4, entries=20) for w in ("vec_id < 8", "false"))
+    assert sorted(r.error for r in few.codes.collect()) == [0] * 4 and none.codes.count() == 0
+
+
+def test_ball_k_means_finds_the_nearest_entry_from_any_start():
+    rng = np.random.default_rng(9)
+    entries = rng.integers(-6, 7, (60, 3)).astype(float)  # with ties and equal entries
+    points = rng.integers(-8, 9, (3000, 3)).astype(float)
+    codes, away = vector_codes.Balls(entries).reassign(points, rng.integers(0, 60, 3000))
+    assert (codes == vector_codes.nearest(points, entries)).all()
+    assert (away == ((points - entries[codes]) ** 2).sum(1)).all()
+
+
+def plain_fill(doc_id, text):
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+    h = [int(hashlib.sha256(f"1:{doc_id}".encode()).hexdigest()[i : i + 8], 16) for i in (0, 8, 16, 24)]
+    if doc_id is None or not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return doc_id, len(units), "plain", None, None, text
+    a, b = sorted(x % (len(units) + 1) for x in h[:2])
+    prefix, middle, suffix = ("".join(u) for u in (units[:a], units[a:b], units[b:]))
+    if h[3] % 100 < 20:
+        return doc_id, len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return doc_id, len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def test_fill_in_middle_equals_plain_cuts(spark, docs, nothing):
+    rows = [(r[0], r[1] or "") for r in made_up_rows()]
+    rows += [(1000 + i, t) for i, t in enumerate(["a <P> b", "x<M>", "é漢" * 50_000 + "end", "word" * 40_000, "<S", "\0 nul"])]
+    more = spark.createDataFrame(rows[len(made_up_rows()) :], "doc_id long, text string")
+    filled = fill_middle.fill_in_middle(fill_middle.frame_texts(docs.select("doc_id", "text").union(more)))
+    want = [plain_fill(*r) for r in rows]
+    digests = Counter((*w[:5], *(hashlib.sha256(t.encode()).hexdigest() for t in (w[5], r[1]))) for w, r in zip(want, rows))
+    assert found(fill_middle.digests(filled)) == digests
+    assert found(fill_middle.unpack_texts(filled)) == Counter((w[0], w[5]) for w in want)
+    assert {w[2] for w in want} == {"plain", "psm", "spm"} and fill_middle.fill_in_middle(fill_middle.frame_texts(nothing)).count() == 0
+
+
+def test_framed_text_is_cut_and_read_at_any_place():
+    text = "One two, drei é漢 <x> four--5 " * 3
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+    data = text.encode()
+    for limit in (4, 7, 1000):
+        framed = FramedText.pack([data[:10], data[10:]], limit)
+        assert (framed.bytes, framed.chars, framed.units) == (len(data), len(text), len(units))
+        for k in range(len(units) + 1):
+            before = "".join(units[:k])
+            assert framed.place(k) == (len(before.encode()), len(before))
+            assert b"".join(framed.read(k, 2 * k)) == data[k : 2 * k]
+        assert framed.find(b"four", 5) == data.find(b"four", 5) and framed.find(b"absent") == -1
