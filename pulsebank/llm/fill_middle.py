@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,7 +38,7 @@ def _fields(schema: str) -> pa.Schema:
 
 def _rows(rows: Iterable[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = iter(rows)
-    while part := [row for row, _ in zip(rows, range(ROWS))]:
+    while part := list(islice(rows, ROWS)):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), fields)], schema=fields)
 
 
