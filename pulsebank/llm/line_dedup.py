@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebank.llm.cuckoo import CuckooFilter
-from pulsebank.llm.storage import stored, workspace
+from pulsebank.llm.storage import stored, workspace, written
 from pulsebank.llm.text import BYTE_BASE, FOLD, SPACE, Texts, WORD_BASE, mix, powers, raw_texts, text_slices
 
 #: Shorter keys (in code points) are never taken out.
@@ -99,10 +99,15 @@ class LineIndex:
 
     Documents are named by doc_id, and rows with the same one are one document.  Rows without a
     doc_id are left out.  A document must be removed with the text that it was added with.
+
+    The index lives in its folder and can be opened there again.  A change counts once both its
+    parts are written; one that broke off is written anew by the next change.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path, self.changes = spark, path, 0
+        while written(spark, f"{path}/filters/{self.changes}"):
+            self.changes += 1
 
     def references(self, changes: int | None = None) -> DataFrame:
         """The exact table after so many changes: a row for each key and document in the index."""
@@ -135,14 +140,14 @@ class LineIndex:
         before = self.changes
         log = f"{self.path}/references/{before}"
         rows = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-        rows.mapInArrow(_references, "key long, check long, doc_id long").distinct().withColumn("n", F.lit(n)).write.parquet(log)
+        rows.mapInArrow(_references, "key long, check long, doc_id long").distinct().withColumn("n", F.lit(n)).write.mode("overwrite").parquet(log)
         keys = self.spark.read.parquet(log).select("key").distinct()
         self.changes += 1
         # a filter holds a key once, from its first document's arrival to its last one's removal
         held = self.known_keys(keys, before) if n > 0 else keys.join(self.references().select("key"), "key", "left_semi")
         turned = keys.join(held, "key", "left_anti") if before else keys
         filters = self._by_shard(turned.withColumn("n", F.lit(n))).cogroup(self._filters(before)).applyInArrow(_update, _FILTERS)
-        filters.write.parquet(f"{self.path}/filters/{before}")
+        filters.write.mode("overwrite").parquet(f"{self.path}/filters/{before}")
 
     def add(self, docs: DataFrame) -> None:
         """Take in documents that aren't in the index."""
@@ -188,7 +193,8 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     columns are kept, but earlier ones with these names are replaced.
     """
     rows = docs.drop("n_lines", "n_dropped", "kept_text").select(F.struct("*").alias("row"), "doc_id")
-    joined = rows.join(repeated.select("doc_id", "keys"), "doc_id", "left")
+    # one plan at any size: what is repeated grows with the corpus
+    joined = rows.join(repeated.select("doc_id", "keys").hint("merge"), "doc_id", "left")
     # so marked, it isn't run once more for a later filter
     drop = F.arrow_udf(_drop, "n_lines long, n_dropped long, kept_text string").asNondeterministic()
     return joined.select("row", drop("row.text", "keys").alias("cut")).select("row.*", "cut.*")

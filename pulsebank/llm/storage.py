@@ -18,6 +18,8 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(root)
     return f"{root}/{name}-{uuid.uuid4().hex}"
@@ -29,6 +31,12 @@ def remove(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def written(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written there to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[str]:
     """A new shared folder for the tables that one job needs only while it runs; it goes with them."""
