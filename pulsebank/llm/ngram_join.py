@@ -24,8 +24,10 @@ from pulsebank.llm.blocks import SLICE_SETS, document_classes, exact_edges
 from pulsebank.llm.storage import stored, workspace
 from pulsebank.llm.text import Texts, ngram_hashes, text_slices
 
-#: N-grams are counted in 2**17 cells, whatever the input: each task sends that many counts at most.
-CELL_BITS = 17
+#: N-grams are counted in 2**22 cells, whatever the input.
+CELL_BITS = 22
+#: Cells whose counts are summed up in one group.
+GROUP_CELLS = 1 << 17
 #: Elements of set prefixes that are compared in one group.
 GROUP_ELEMENTS = 500_000
 #: An element that surely lies in so many sets is joined by plain grouping, which can be split.
@@ -47,28 +49,42 @@ def _sets(texts: Texts, n: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
     """The set of each text: different elements in global order."""
     hashes, first = ngram_hashes(texts, n)
     cells = ranks[(hashes & np.uint64(len(ranks) - 1)).astype(np.int64)]
-    elements = (cells << 48) | (hashes >> np.uint64(16)).astype(np.int64)
+    elements = (cells.astype(np.int64) << 48) | (hashes >> np.uint64(16)).astype(np.int64)
     for a, b in zip(first[:-1], first[1:]):
         own = np.sort(elements[a:b])
         yield own[np.append(True, own[1:] != own[:-1])] if len(own) else own
 
 
 def _cell_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
-    """The rank of each counting cell, and the least element that is sure to be a hot one."""
+    """The rank of each counting cell, and the least element that is sure to be a hot one.
+
+    Each task sends one array of counts for each group of cells.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
+        total = np.zeros(1 << CELL_BITS, np.uint32)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                cells = (ngram_hashes(texts, n)[0] & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
-                total += np.bincount(cells, minlength=1 << CELL_BITS)
-        full = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], ["cell", "n"])
-
-    cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    return _rank(counts), int(_rank(4 * counts.mean() + HOT_SETS)) << 48
+                np.add.at(total, (ngram_hashes(texts, n)[0] & np.uint64(len(total) - 1)).astype(np.int64), np.uint32(1))
+        groups = total.reshape(-1, GROUP_CELLS)
+        used = np.flatnonzero(groups.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([groups[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = 0, np.zeros(GROUP_CELLS, np.float64)
+        for batch in parts:
+            part = batch.column(0)[0].as_py()
+            for counts in batch.column(1):
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([_rank(total).astype(np.uint16).tobytes()]), pa.array([total.sum()])], ["part", "ranks", "total"])
+
+    counted = docs.select("text").mapInArrow(count, "part long, counts binary")
+    ranked = counted.groupBy("part").applyInArrow(add, "part long, ranks binary, total double").collect()
+    ranks = np.zeros((1 << CELL_BITS) // GROUP_CELLS * GROUP_CELLS, np.uint16).reshape(-1, GROUP_CELLS)
+    for part, own, _ in ranked:
+        ranks[part] = np.frombuffer(own, np.uint16)
+    mean = sum(r.total for r in ranked) / ranks.size
+    return ranks.ravel(), int(_rank(4 * mean + HOT_SETS)) << 48
 
 
 _SIGNATURES = "doc_id long, key long, size long, print binary, sketch binary, prefix array<long>"
