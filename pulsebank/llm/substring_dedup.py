@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pulsebank.llm.text import raw_texts, split_words, text_slices, window_hashes
 
 WIDTH = 35
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Text bytes whose windows are compared in one group.
 GROUP_BYTES = 2 << 20
 #: A second base: it deals windows to groups, so a group and a hash have more than 64 bits.
@@ -196,3 +198,30 @@ def cut_passages(marked: DataFrame) -> DataFrame:
     # so marked, it isn't run once more for a later filter
     cut = F.arrow_udf(cut_texts, "n_words long, n_removed long, kept_text string").asNondeterministic()
     return marked.drop("n_words", "n_removed", "kept_text").select("*", cut("text", "removed").alias("cut")).select("*", "cut.*").drop("cut")
+
+
+def _outside(text: bytes, removed: list[int]) -> bytes:
+    spans = [word.span() for word in _WORD.finditer(text)]
+    kept, at = [], 0
+    for start, stop in zip(removed[::2], removed[1::2]):
+        kept.append(text[at : spans[start][0]])
+        at = spans[stop - 1][1]
+    return b"".join(kept) + text[at:]
+
+
+def cut_text(marked: DataFrame) -> DataFrame:
+    """Replace `text` by what lies outside the passages in `removed`, with its line breaks and spaces.
+
+    A passage goes from its first word's first byte to its last word's last one.  Texts without
+    passages, null ones too, stay as they are.
+    """
+
+    def cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        kept = []
+        for at in range(0, len(texts), 256):
+            for text, runs in zip(raw_texts(texts.slice(at, 256)), removed.slice(at, 256).to_pylist()):
+                kept.append(_outside(text, runs) if runs else None)
+        return pa.array(kept, pa.binary()).cast(pa.string())
+
+    cut = F.arrow_udf(cut_texts, "string").asNondeterministic()
+    return marked.withColumn("text", F.coalesce(cut("text", "removed"), F.col("text")))

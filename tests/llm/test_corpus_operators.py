@@ -147,6 +147,7 @@ def test_line_dedup_and_its_reversal(spark, docs, nothing):
     index = line_dedup.LineIndex(spark, shared_folder(spark, "index"))
     index.add(first)
     before = found(index.references())
+    index = line_dedup.LineIndex(spark, index.path)  # opened again
     index.add(second)
     index.remove(second)
     assert found(index.references()) == before
@@ -255,6 +256,13 @@ def test_repeated_passages_equal_all_windows(docs, nothing):
     assert substring_dedup.repeated_passages(nothing).count() == 0
 
 
+def test_cutting_a_passage_leaves_the_rest_as_it_was(spark):
+    passage = "\n".join(" ".join(f"p{k}x{i}" for i in range(9)) for k in range(5))
+    texts = [f"A list:\n\t- one  two\n\n{passage}\r\n  the end ", f"{passage}", f"é {passage}\nx", "no\n passage", None]
+    marked = substring_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in substring_dedup.cut_text(marked).orderBy("doc_id").collect()] == [t and t.replace(passage, "") for t in texts]
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(300)]
@@ -394,8 +402,9 @@ def plain_fill(doc_id, text):
 def test_fill_in_middle_equals_plain_cuts(spark, docs, nothing):
     rows = [(r[0], r[1] or "") for r in made_up_rows()]
     rows += [(1000 + i, t) for i, t in enumerate(["a <P> b", "x<M>", "é漢" * 50_000 + "end", "word" * 40_000, "<S", "\0 nul"])]
+    rows += [(2000 + i, f"short text {i}") for i in range(2 * fill_middle.ROWS + 1)]
     more = spark.createDataFrame(rows[len(made_up_rows()) :], "doc_id long, text string")
-    filled = fill_middle.fill_in_middle(fill_middle.frame_texts(docs.select("doc_id", "text").union(more)))
+    filled = fill_middle.fill_in_middle(fill_middle.frame_texts(docs.select("doc_id", "text").union(more).coalesce(1)))
     want = [plain_fill(*r) for r in rows]
     digests = Counter((*w[:5], *(hashlib.sha256(t.encode()).hexdigest() for t in (w[5], r[1]))) for w, r in zip(want, rows))
     assert found(fill_middle.digests(filled)) == digests
