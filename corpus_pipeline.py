@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out passages of 35 words and more that appear anywhere else too."""
-    cut = substring_dedup.cut_passages(substring_dedup.repeated_passages(docs))
-    return _with_text(cut, docs, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    cut = substring_dedup.cut_text(substring_dedup.repeated_passages(docs))
+    return _with_text(cut, docs, F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
