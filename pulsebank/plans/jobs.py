@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..config import ALL_TOPICS, BASELINE_TOPIC, CDC_TOPICS
 from ..functions import rules as R
@@ -373,7 +374,12 @@ i14_subscription_increase = _rule_job("i14_subscription_increase", R.i14_subscri
 
 def patterns_frame(spark: SparkSession, root: str) -> DataFrame:
     """Feature row with ``patterns`` (all rules, cold-start gate applied)."""
-    return full_profile(spark, root).withColumn("patterns", R.detect_patterns())
+    return with_patterns(full_profile(spark, root))
+
+
+def with_patterns(prof: DataFrame) -> DataFrame:
+    """Feature rows with the pattern codes of all rules."""
+    return prof.withColumn("patterns", R.detect_patterns())
 
 
 def detect_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -584,6 +590,22 @@ ENRICHED = [
 ]
 
 
+ENRICHED_TYPES = (
+    "event_kind string, event_id string, customer_id string, ts timestamp, record_partition int, record_offset bigint, "
+    "patterns array<string>, intent_class string, risk_score double, opportunity_score double, urgency string, "
+    "next_action string, balance decimal(20,2), balance_delta double, segment string, active_pattern string, clv double, "
+    "has_mortgage boolean, has_investments boolean, w7_sum double, w7_count bigint, w90_avg_amt double, "
+    "estimated_monthly_income double, mortgage_views bigint, investment_views bigint, wire_count bigint, share double, "
+    "session_delta double, push_ignore_streak int, credit_line_usage_pct double, days_past_due int, "
+    "is_cold_start boolean, ecb_rate double, spread double"
+)
+
+
+def enriched_schema() -> StructType:
+    """Columns of the enriched-events table."""
+    return StructType.fromDDL(ENRICHED_TYPES)
+
+
 def enrich(patterns: DataFrame, context: DataFrame) -> DataFrame:
     """Feature rows with patterns, completed with market context, scores and decision."""
     p = MK.market_attach(patterns, context, ["ecb_rate", "ecb_delta", "ecb_direction", "spread", "irs_10y", "inflation"])

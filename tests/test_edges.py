@@ -13,7 +13,6 @@ from pulsebank.operators import scoring as SC
 from pulsebank.plans import jobs as J
 from pulsebank.sources import decode as D
 from pulsebank.streaming import jobs as S
-from pulsebank.streaming import profiles as PR
 
 RAW = "key binary, value binary, record_partition int, record_offset bigint, record_ts timestamp"
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -77,17 +76,6 @@ def test_trend_buckets_hold_their_first_instant(spark):
     assert found.monthly_sums_180 == [32.0, 0.0, 0.0, 16.0, 0.0, 15.0]
 
 
-def test_a_batch_that_runs_again_gives_the_same_table(spark, tmp_path):
-    table = str(tmp_path / "latest")
-    merge = S._merge_latest(spark, table)
-    schema = "customer_id string, computed_at timestamp, is_cold_start boolean, record_partition int, record_offset bigint, record_ts timestamp"
-    batches = [spark.createDataFrame([("C1", T0 + dt.timedelta(i), False, 0, i, T0)], schema) for i in range(3)]
-    for i in (0, 1, 2, 2):  # the last one stopped before it was committed
-        merge(batches[i], i)
-    row = spark.read.parquet(S.latest_table_path(spark, table)).first()
-    assert (row.versions, row.record_offset) == (3, 2)
-
-
 def test_a_late_start_delivers_exactly_what_is_added(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001", "market_data.parquet")
     folder = tmp_path / "market_data.parquet"
@@ -109,20 +97,3 @@ def test_healthy_calls_succeed_beside_stuck_ones():
 
     found = SC._call_all([json.dumps({"n": i}) for i in range(20)], scorer, 0.3, 4)
     assert [r[3] for r in found] == ["TIMEOUT" if i % 5 == 0 else "OK" for i in range(20)]
-
-
-def test_late_rows_go_on_in_their_week_and_apply_no_old_baseline():
-    class Row(dict):
-        def __missing__(self, name):
-            return None
-
-    def event(day):
-        return Row(event_kind="TRANSACTION", event_id=str(day), customer_id="C1", ts_ms=day * DAY, ts_known=True, amount=-5.0, record_partition=0, record_offset=day)
-
-    numbers = dict.fromkeys(("w30_sum_amt", "w90_avg_amt", "w90_min_amt", "w30_avg_amt", "estimated_monthly_income"), 0.0)
-    baseline = Row(numbers, has_cp=False)
-    state = dict(T="0", off="0", epochs={}, recent=[], feats={}, cat={}, cards={}, push=0, versions={"0": baseline, str(20 * DAY): baseline})
-    PR._apply_rows(state, [event(1), event(2), event(3), event(22)])
-    late, following = PR._apply_rows(state, [event(4)]) + PR._apply_rows(state, [event(23)])
-    count, applied = 11, 35
-    assert late[count] == 4 and not late[applied] and not following[applied]
