@@ -2,9 +2,7 @@
 
 All inputs are put on one timeline per customer (see :mod:`pulsebank.operators.timeline`),
 the baseline version in force is attached with an as-of join, and every profile field is a
-window expression over that timeline.  Windows over events are partitioned by customer and
-7-day chunk, so a busy customer is spread over many tasks.  Wide baseline payloads (maps) are reduced to the event's own values before the
-sort, so only scalars travel through it.
+running value over that timeline or follows from some (see :mod:`pulsebank.plans.running`).
 
 Semantics:
 
@@ -17,7 +15,9 @@ Semantics:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +30,10 @@ from ..config import (
     WIRE_CHANNELS,
     RuleConfig,
 )
-from ..functions.parse import epoch_ms
 from ..operators import baselines as BL
 from ..operators import timeline as TL
 from ..sources.decode import decode_baseline_counterparts
-
-U = Window.unboundedPreceding
-C = Window.currentRow
+from .running import CHUNK, FIRST, Running, needed, with_running, written_once
 
 BASELINE_PAYLOAD = [
     "is_cold_start",
@@ -52,6 +49,28 @@ BASELINE_PAYLOAD = [
     "has_counterparts",
 ]
 
+#: What an event gets from the baseline in force.
+BASELINE_VALUES = {
+    "b_version": "timestamp",
+    "b_is_cold_start": "boolean",
+    "b_w90_avg_amt": "double",
+    "b_w90_min_amt": "double",
+    "b_w30_sum_amt": "double",
+    "b_w30_avg_amt": "double",
+    "b_estimated_monthly_income": "double",
+    "b_has_counterparts": "boolean",
+    "b_wire_total": "int",
+    "b_cat_amt": "double",
+    "b_cat_cnt": "int",
+    "b_cat_avg": "double",
+}
+
+SIGNIFICANT = "array<struct<ts:timestamp,abs_amount:double,category:string,channel:string>>"
+CARDS = (
+    "array<struct<card_id:string,card_type:string,status:string,card_token:string,"
+    "plafond_limit:decimal(18,2),plafond_used:decimal(18,2),billing_cycle_day:smallint>>"
+)
+
 SIDE_FIELDS = {
     "acct_status": "string",
     "acct_balance": "decimal(18,2)",
@@ -60,13 +79,7 @@ SIDE_FIELDS = {
         "clv:double,has_manager:boolean,avg_session_s:int,push_ignore_streak:int>"
     ),
     "loan": "struct<credit_line_usage_pct:double,days_past_due:int,avg_payment_delay_days:int>",
-    "c_card_id": "string",
-    "c_card_token": "string",
-    "c_card_type": "string",
-    "c_status": "string",
-    "c_limit": "decimal(18,2)",
-    "c_used": "decimal(18,2)",
-    "c_billing_day": "smallint",
+    "c_all": CARDS,
     "cust_active": "boolean",
     "cust": "struct<segment:string,active_pattern:string,clv:double>",
 }
@@ -79,147 +92,266 @@ def _contains_any(c: Column, parts) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def _latest_cards(card_list: Column) -> Column:
+    """Last state of every card in a list of card rows, sorted by card_id."""
+    rev = F.reverse(card_list)
+    latest = F.filter(rev, lambda c, i: ~F.exists(F.slice(rev, F.lit(1), i), lambda y: y["card_id"] == c["card_id"]))
+    return F.array_sort(latest, lambda a, b: F.when(a["card_id"] < b["card_id"], -1).when(a["card_id"] > b["card_id"], 1).otherwise(0))
+
+
 def _card_states(card_rows: DataFrame) -> DataFrame:
-    """Card rows with the card's full state after them: limit, used amount and billing day
-    keep their last known value when an update leaves them out.  Card rows are a few per
-    customer, so this small window runs before they join the timeline."""
-    w = Window.partitionBy("customer_id", "c_card_id").orderBy("ts", "event_id", "record_partition", "record_offset").rowsBetween(U, C)
-    return (
-        card_rows.withColumn("c_limit", F.last("c_limit", True).over(w))
-        .withColumn("c_used", F.last("c_used", True).over(w))
-        .withColumn("c_billing_day", F.last("c_billing_day", True).over(w))
+    """Card rows with `c_all`, the state of all the customer's cards after them.
+
+    Limit, used amount and billing day keep their last known value when an update leaves them out.
+    Card rows are a few per customer, so this runs before they join the timeline, and events carry
+    the cards' states but not their history."""
+    order = ["ts", "event_id", "record_partition", "record_offset"]
+    card = Window.partitionBy("customer_id", "c_card_id").orderBy(*order).rowsBetween(FIRST, 0)
+    customer = Window.partitionBy("customer_id").orderBy(*order).rowsBetween(FIRST, 0)
+    rows = card_rows.withColumns({c: F.last(c, True).over(card) for c in ("c_limit", "c_used", "c_billing_day")})
+    zero = F.lit(0).cast("decimal(18,2)")
+    state = F.struct(
+        F.col("c_card_id").alias("card_id"),
+        F.col("c_card_type").alias("card_type"),
+        F.col("c_status").alias("status"),
+        F.col("c_card_token").alias("card_token"),
+        F.coalesce("c_limit", zero).alias("plafond_limit"),
+        F.coalesce("c_used", zero).alias("plafond_used"),
+        F.col("c_billing_day").alias("billing_cycle_day"),
     )
+    every = _latest_cards(F.collect_list(F.when(F.col("c_card_id").isNotNull(), state)).over(customer))
+    return rows.select("event_kind", "customer_id", *order, every.alias("c_all"))
 
 
-def build_timeline(
-    transactions: DataFrame,
-    app_events: DataFrame,
-    accounts: DataFrame | None = None,
-    crm_profiles: DataFrame | None = None,
-    loans: DataFrame | None = None,
-    cards: DataFrame | None = None,
-    customers: DataFrame | None = None,
-    baselines: DataFrame | None = None,
-) -> DataFrame:
-    """Timeline rows with ``anchor_ms``, the time of the customer's first timed hot event, and
-    on hot rows the baseline version in force.
+def _with_baseline(rows: DataFrame, anchors: DataFrame, baselines: DataFrame | None) -> DataFrame:
+    """Timeline rows with `anchor_ms`, and on hot rows the baseline version in force and its values.
 
-    Both come from one join on the customer.  The rows are dealt anew after it, so adaptive
-    execution can split a customer with a large share of them."""
-    hot = TL.hot_events(transactions, app_events)
-    sides = [_card_states(s) if "c_card_id" in s.columns else s for s in TL.side_rows(accounts, crm_profiles, loans, cards, customers)]
-    tl = TL.timeline(hot, sides)
-    for name, dtype in SIDE_FIELDS.items():
-        if name not in tl.columns:
-            tl = tl.withColumn(name, F.lit(None).cast(dtype))
-    anchors = hot.where("ts_known").groupBy("customer_id").agg(F.min(epoch_ms("ts")).alias("anchor_ms"))
-    if baselines is not None:
-        spans = BL.customer_spans(BL.baseline_versions(baselines), anchors)
-        tl = BL.attach_version(tl, spans, BASELINE_PAYLOAD, keep=("anchor_ms",))
-        tl = tl.withColumns({c: F.when(F.col("is_hot"), F.col(c)) for c in ["b_version", *(f"b_{p}" for p in BASELINE_PAYLOAD)]})
-        cat = F.col("merchant_category")
-        tl = (
-            tl.withColumn(
-                "b_wire_total",
-                F.coalesce(F.try_element_at("b_channel_counts_30d", F.lit("wire")), F.lit(0))
-                + F.coalesce(F.try_element_at("b_channel_counts_30d", F.lit("instant")), F.lit(0)),
-            )
-            .withColumn("b_cat_amt", F.when(cat.isNotNull(), F.try_element_at("b_merchant_cat_amounts_30d", cat)))
-            .withColumn("b_cat_cnt", F.when(cat.isNotNull(), F.try_element_at("b_merchant_cat_counts_30d", cat)))
-            .withColumn(
-                "b_cat_avg", F.when(cat.isNotNull(), F.try_element_at("b_merchant_cat_avg_amounts_90d", cat))
-            )
-            .drop(
-                "b_channel_counts_30d",
-                "b_merchant_cat_amounts_30d",
-                "b_merchant_cat_counts_30d",
-                "b_merchant_cat_avg_amounts_90d",
-            )
-        )
-    else:
-        nulls = {
-            "b_version": "timestamp",
-            "b_is_cold_start": "boolean",
-            "b_w90_avg_amt": "double",
-            "b_w90_min_amt": "double",
-            "b_w30_sum_amt": "double",
-            "b_w30_avg_amt": "double",
-            "b_estimated_monthly_income": "double",
-            "b_has_counterparts": "boolean",
-            "b_wire_total": "int",
-            "b_cat_amt": "double",
-            "b_cat_cnt": "int",
-            "b_cat_avg": "double",
-        }
-        for name, dtype in nulls.items():
-            tl = tl.withColumn(name, F.lit(None).cast(dtype))
-        tl = tl.join(anchors, "customer_id", "left")
-    return tl
+    Both come from one join on the customer.  Only the values of the event's own category and
+    channel are taken from the baseline's maps."""
+    if baselines is None:
+        nothing = {name: F.lit(None).cast(kind) for name, kind in BASELINE_VALUES.items()}
+        return rows.join(anchors, "customer_id", "left").withColumns(nothing)
+    spans = BL.customer_spans(BL.baseline_versions(baselines), anchors)
+    found = BL.attach_version(rows, spans, BASELINE_PAYLOAD, keep=("anchor_ms",))
+    found = found.withColumns({c: F.when(F.col("is_hot"), F.col(c)) for c in ["b_version", *(f"b_{p}" for p in BASELINE_PAYLOAD)]})
+    wires = [F.coalesce(F.try_element_at("b_channel_counts_30d", F.lit(c)), F.lit(0)) for c in WIRE_CHANNELS]
+    category = F.col("merchant_category")
+    maps = {"b_cat_amt": "b_merchant_cat_amounts_30d", "b_cat_cnt": "b_merchant_cat_counts_30d", "b_cat_avg": "b_merchant_cat_avg_amounts_90d"}
+    own = {name: F.when(category.isNotNull(), F.try_element_at(values, category)) for name, values in maps.items()}
+    return found.withColumns({"b_wire_total": reduce(Column.__add__, wires), **own}).drop("b_channel_counts_30d", *maps.values())
 
 
 # Chunk of the null-time hot events: they come first on the timeline and belong to epoch 0.
 NULL_CHUNK = -(1 << 62)
 
-# The screens average is an exponential average with weight 0.9 on the past: a screen count
-# more than this many app events back weighs under 0.9**1000 (about 1e-46) and cannot change
-# the double result, so each app event folds only its latest app events of the epoch.
-SCREENS_HORIZON = 1000
-
-
-def _order() -> Column:
-    return F.struct(*TL.ORDER)
-
-
-def _w_chunk(*extra: str, frame=(U, C)) -> Window:
-    return Window.partitionBy("customer_id", "chunk", *extra).orderBy(*TL.ORDER).rowsBetween(*frame)
-
-
-def _w_prefix() -> Window:
-    """Over a customer's chunk summaries: every earlier chunk."""
-    return Window.partitionBy("customer_id").orderBy("chunk").rowsBetween(U, -1)
-
+#: App events of a chunk that the screens average takes together.
+SCREEN_BLOCK = 256
 
-def _last_by(value: Column, present: Column | None = None) -> Column:
-    """Aggregate: the value of the chunk's last row (in timeline order) where it is set."""
-    present = value.isNotNull() if present is None else present
-    return F.max_by(value, F.when(present, _order()))
 
-
-def _tail(arr: Column, n: int) -> Column:
-    """Last ``n`` elements of an array (all of them when shorter)."""
-    return F.slice(arr, F.greatest(F.size(arr) - (n - 1), F.lit(1)), n)
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a pass once: it feeds both its chunk summaries and the next pass.
-
-    The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which cuts the
-    lineage and survives lost executors.  Writing the checkpoint re-runs the pass's windows
-    over the already shuffled rows (measured cheaper than caching the wide rows first).  The
-    next pass re-partitions them by (customer, chunk) — an even exchange, since the chunks
-    split every customer.  Without a checkpoint folder the pass is persisted instead and
-    rebuilt from lineage if an executor is lost."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _fold_accounts(rows: Column, start: Column) -> Column:
-    """Balance offset after the active account rows: a row sets the balance to its own
-    value only while the balance is exactly zero, i.e. adds its value to the offset."""
+def _fold_accounts(rows: Column) -> Column:
+    """What active account rows add to the running sum: a row sets the balance to its own value
+    only while the balance is exactly zero."""
     return F.aggregate(
-        rows,
-        start,
+        F.coalesce(rows, F.array().cast("array<struct<T:decimal(28,2),bal:decimal(18,2)>>")),
+        F.lit(0).cast("decimal(28,2)"),
         lambda off, a: F.when(a["T"] + off == 0, (off + a["bal"]).cast("decimal(28,2)")).otherwise(off),
     )
 
 
-def _screens_fold(values: Column, start: Column) -> Column:
-    return F.aggregate(
-        values,
-        start,
-        lambda acc, n: F.when(acc == 0, n.cast("double")).otherwise(F.lit(0.9) * acc + F.lit(0.1) * n),
+def _with_screens(rows: DataFrame) -> DataFrame:
+    """Add `screen_state` to app rows: what the screens average of their chunk amounts to.
+
+    The average is n while it is 0, else 0.9 of itself plus 0.1 n.  That is a weighted sum of the
+    counts, where the first one that isn't 0 weighs 1 and later ones 0.1, each less by a tenth with
+    every app event since.  Sums are taken in blocks, so weights keep within a double's range, and
+    a block's sum is carried on to the next ones."""
+    own = Window.partitionBy(*CHUNK, "is_app").orderBy(*TL.ORDER)
+    n = F.coalesce(F.col("screens_visited_n").cast("int"), F.lit(1))
+    fade = F.lit(0.9)
+    place = F.col("_pos") % SCREEN_BLOCK
+    rows = rows.withColumn("_pos", F.row_number().over(own) - 1).withColumn("_block", F.floor(F.col("_pos") / SCREEN_BLOCK))
+    block = Window.partitionBy(*CHUNK, "is_app", "_block").orderBy(*TL.ORDER).rowsBetween(FIRST, 0)
+    rows = rows.withColumn("_sum", F.sum(n * 0.1 * F.pow(fade, -place)).over(block) * F.pow(fade, place))
+    full = place == SCREEN_BLOCK - 1
+    # older blocks than the latest 32 weigh less than the least double
+    blocks = Window.partitionBy(*CHUNK, "is_app", full).orderBy(*TL.ORDER).rowsBetween(-31, 0)
+    carried = F.aggregate(F.collect_list("_sum").over(blocks), F.lit(0.0), lambda total, x: total * (0.9**SCREEN_BLOCK) + x)
+    rows = rows.withColumn("_end", F.when(full, carried))
+    earlier = F.coalesce(F.last("_end", True).over(own.rowsBetween(FIRST, -1)), F.lit(0.0))
+    first = F.first(F.when(n != 0, F.struct(n.alias("n"), F.col("_pos").alias("pos"))), True).over(own.rowsBetween(FIRST, 0))
+    rows = rows.withColumns({"_sum": F.col("_sum") + earlier * F.pow(fade, place + 1), "_first": first})
+    alone = F.col("_sum") + F.coalesce(F.col("_first.n") * 0.9 * F.pow(fade, F.col("_pos") - F.col("_first.pos")), F.lit(0.0))
+    state = F.struct(alone.alias("alone"), F.col("_sum").alias("sum"), F.col("_pos").alias("pos"), "chunk")
+    return rows.withColumn("screen_state", F.when(F.col("is_app"), state)).drop("_pos", "_block", "_sum", "_end", "_first")
+
+
+def _steps(cats: list[str], rules: RuleConfig) -> list[dict[str, Column | Running]]:
+    """How the profile's columns follow from the timeline, in turns of running and derived values."""
+    is_txn, is_app, is_hot, kind = (F.col(c) for c in ("is_txn", "is_app", "is_hot", "event_kind"))
+    category = F.col("merchant_category")
+    zero = F.lit(0).cast("decimal(18,2)")
+    amount0 = F.coalesce(F.col("amount"), zero)
+    x = F.abs(amount0)
+    size = x.cast("double")
+    w90_avg = F.col("b_w90_avg_amt")
+    is_wire = F.coalesce(is_txn & F.col("channel").isin(*WIRE_CHANNELS), F.lit(False))
+    significant = is_txn & (((w90_avg > 0) & (size > F.lit(rules.significant_factor) * w90_avg)) | category.isin(*rules.sensitive_categories))
+    is_crm = kind == "CRM"
+    active_customer = (kind == "CUSTOMER") & F.col("cust_active")
+    opened = is_app & F.coalesce(F.col("is_push_opened"), F.lit(False))
+    segment = F.when(is_crm, F.struct(F.col("crm.segment").alias("segment"), F.col("crm.clv").alias("clv"))).when(
+        active_customer, F.struct(F.col("cust.segment").alias("segment"), F.col("cust.clv").alias("clv"))
     )
+    spent = F.when(is_txn & (F.col("amount") < 0) & category.isNotNull(), F.abs(F.col("amount")))
+    event = F.struct(F.col("ts").alias("ts"), size.alias("abs_amount"), category.alias("category"), F.col("channel").alias("channel"))
+    one = F.lit(1)
+    per_category = ("b_version", "merchant_category")
+
+    first = {
+        "r_total": Running("sum", F.when(is_txn, amount0).otherwise(zero)),
+        "r_crm": Running("last", F.col("crm")),
+        "r_loan": Running("last", F.col("loan")),
+        "r_cust": Running("last", F.when(active_customer, F.col("cust"))),
+        "r_segment": Running("last", segment),
+        "r_push": Running("last", F.when(is_crm, F.col("crm.push_ignore_streak")).when(opened, F.lit(0))),
+        "r_cards": Running("last", F.col("c_all")),
+        "r_app_ms": Running("max", F.when(is_app, F.col("t_ms"))),
+        "last_app_ts": Running("max", F.when(is_app, F.col("ts"))),
+        "last_update_ts": Running("max", F.when(~is_hot, F.col("t"))),
+        "cp_version": Running("max", F.when(is_hot & F.col("b_has_counterparts"), F.col("b_version"))),
+        "r_version": Running("max", F.when(is_hot, F.col("b_version")), earlier=True),
+        "r_recent": Running("tail", F.when(significant, event), keep=rules.significant_keep),
+        "r_sum": Running("sum", F.when(is_txn, x), epoch=True),
+        "w7_count": Running("count", F.when(is_txn, one), epoch=True),
+        "r_sum_sq": Running("sum", F.when(is_txn, size * size), epoch=True),
+        "r_max": Running("max", F.when(is_txn, x), epoch=True),
+        "w7_above_2x": Running("count", F.when(is_txn & (w90_avg > 0) & (size > F.lit(2.0) * w90_avg), one), epoch=True),
+        "r_counterparts": Running("set", F.when(is_txn, F.col("counterpart_token")), epoch=True),
+        "r_wires": Running("count", F.when(is_wire, one), epoch=True),
+        "mortgage_views": Running("count", F.when(is_app & _contains_any(F.col("screen_name"), MORTGAGE_SCREENS), one), epoch=True),
+        "investment_views": Running("count", F.when(is_app & _contains_any(F.col("screen_name"), INVESTMENT_SCREENS), one), epoch=True),
+        "r_screens": Running("last", F.col("screen_state"), epoch=True),
+        "r_screens_before": Running("last", F.when(F.col("chunk") == NULL_CHUNK, F.col("screen_state.alone")), epoch=True),
+        "r_cat_sum": Running("sum", spent, by=per_category),
+        "r_cat_count": Running("count", spent, by=per_category),
+        **{f"r_feature_{i}": Running("count", F.when(is_app & (F.col("feature_category") == c), one)) for i, c in enumerate(cats)},
+    }
+
+    applied = is_hot & F.col("b_version").isNotNull() & (F.col("r_version").isNull() | (F.col("b_version") > F.col("r_version")))
+    gap_s = F.expr("(t_ms - r_app_ms) div 1000")
+    duration = F.coalesce(F.col("session_duration_s"), F.lit(0))
+    usual = F.coalesce(F.col("r_crm.avg_session_s"), F.lit(0))
+    active_account = (kind == "ACCOUNT") & (F.col("acct_status") == "active")
+    account = F.struct(F.col("r_total").cast("decimal(28,2)").alias("T"), F.coalesce(F.col("acct_balance"), zero).alias("bal"))
+    second = {
+        "running_sum": F.col("r_total").cast("decimal(20,2)"),
+        "applied": applied,
+        "from_app": is_wire & F.col("r_app_ms").isNotNull() & (gap_s <= rules.p05_app_gap_s),
+        "r_session": F.when(is_app & (duration > 0) & (usual > 0), (duration - usual).cast("double") / usual * F.lit(100.0)),
+        "r_account": F.when(active_account, account),
+    }
+    lift = F.coalesce(F.col("b_wire_total"), F.lit(0)) - (F.col("r_wires") - F.when(is_wire, 1).otherwise(0))
+    third = {
+        "r_lift": Running("max", F.when(F.col("applied"), lift), epoch=True),
+        "from_app_count": Running("count", F.when(F.col("from_app"), one), epoch=True),
+        "r_session_delta": Running("last", F.col("r_session")),
+        "r_accounts": Running("list", F.col("r_account")),
+    }
+    fourth = {
+        "balance": (F.col("running_sum") + _fold_accounts(F.col("r_accounts"))).cast("decimal(20,2)"),
+        "wire_count": F.col("r_wires") + F.greatest(F.lit(0), F.coalesce(F.col("r_lift"), F.lit(0))),
+    }
+    prior = F.col("balance") - F.when(is_txn, amount0).otherwise(zero)
+    month = F.col("b_w30_sum_amt")
+    fifth = {
+        "r_ago": Running("last", F.when(F.col("applied") & (prior > 0) & (month != 0), prior.cast("double") - month)),
+        "r_share": Running("last", F.when(is_wire, F.col("from_app_count").cast("double") / F.col("wire_count")), epoch=True),
+    }
+    return [first, second, third, fourth, fifth, *_outputs(cats, rules)]
+
+
+def _or(name: str, default) -> Column:
+    return F.coalesce(F.col(name), F.lit(default))
+
+
+def _outputs(cats: list[str], rules: RuleConfig) -> list[dict[str, Column]]:
+    """The profile's own columns, and those that follow from them."""
+    crm = F.col("r_crm")
+    screens, before = F.col("r_screens"), F.col("r_screens_before")
+    in_chunk = before.isNull() | (before == 0) | (screens["chunk"] == NULL_CHUNK)
+    average = F.when(in_chunk, screens["alone"]).otherwise(before * F.pow(F.lit(0.9), screens["pos"] + 1) + screens["sum"])
+    has_category = F.col("is_txn") & F.col("merchant_category").isNotNull() & (F.length("merchant_category") > 0)
+    features = F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"r_feature_{i}").alias("v")) for i, c in enumerate(cats)])
+    weekly = F.col("w30_avg_amt") / F.lit(rules.weeks_per_month)
+    mean = F.when(F.col("w7_count") > 0, F.col("w7_sum") / F.col("w7_count")).otherwise(F.lit(0.0))
+    spread = F.sqrt(F.greatest(F.lit(0.0), F.col("w7_sum_sq") / F.col("w7_count") - F.col("w7_avg") * F.col("w7_avg")))
+    ago = F.col("balance_ago")
+    own = {
+        "ts_ms": F.col("t_ms"),
+        "epoch_start": F.when(F.col("anchor_ms").isNotNull(), F.timestamp_millis(F.col("anchor_ms") + F.col("epoch") * F.lit(EPOCH_MS))),
+        "baseline_version": F.col("b_version"),
+        "applied_version": F.col("b_version"),
+        "last_baseline_ts": F.col("b_version"),
+        "is_cold_start": _or("b_is_cold_start", False),
+        "w90_avg_amt": _or("b_w90_avg_amt", 0.0),
+        "w90_min_amt": _or("b_w90_min_amt", 0.0),
+        "w30_avg_amt": _or("b_w30_avg_amt", 0.0),
+        "estimated_monthly_income": _or("b_estimated_monthly_income", 0.0),
+        "balance_ago": _or("r_ago", 0.0),
+        "crm_segment": F.when(crm.isNull(), F.lit("retail")).otherwise(crm["segment"]),
+        "has_mortgage": _or("r_crm.has_mortgage", False),
+        "has_investments": _or("r_crm.has_investments", False),
+        "push_opt_in": F.when(crm.isNull(), F.lit(True)).otherwise(crm["push_opt_in"]),
+        "crm_clv": _or("r_crm.clv", 0.0),
+        "has_manager": _or("r_crm.has_manager", False),
+        "avg_session_s": _or("r_crm.avg_session_s", 0),
+        "crm_push_ignore_streak": _or("r_crm.push_ignore_streak", 0),
+        "credit_line_usage_pct": _or("r_loan.credit_line_usage_pct", 0.0),
+        "days_past_due": _or("r_loan.days_past_due", 0),
+        "avg_payment_delay_days": _or("r_loan.avg_payment_delay_days", 0),
+        "segment": F.when(F.col("r_segment").isNull(), F.lit("retail")).otherwise(F.col("r_segment.segment")),
+        "clv": _or("r_segment.clv", 0.0),
+        "active_pattern": _or("r_cust.active_pattern", "ordinary"),
+        "cards": F.coalesce(F.col("r_cards"), F.array().cast(CARDS)),
+        "w7_sum": F.coalesce(F.col("r_sum").cast("double"), F.lit(0.0)),
+        "w7_sum_sq": _or("r_sum_sq", 0.0),
+        "w7_max": F.coalesce(F.col("r_max").cast("double"), F.lit(0.0)),
+        "counterparts_7d": F.array_sort("r_counterparts"),
+        "share": _or("r_share", 0.0),
+        "recent_significant": F.coalesce(F.col("r_recent"), F.array().cast(SIGNIFICANT)),
+        "spend_category": F.when(has_category, F.col("merchant_category")),
+        "amt30": F.when(has_category, _or("b_cat_amt", 0.0) + F.coalesce(F.col("r_cat_sum").cast("double"), F.lit(0.0))),
+        "cnt30": F.when(has_category, _or("b_cat_cnt", 0) + F.col("r_cat_count")),
+        "avg90": F.when(has_category, F.col("b_cat_avg")),
+        **{c: F.col(f"r_feature_{i}") for i, c in enumerate(cats[:3])},
+        "feature_counts": F.map_from_entries(F.filter(features, lambda e: e["v"] > 0)),
+        "session_delta": _or("r_session_delta", 0.0),
+        "screens_avg": F.coalesce(average, F.lit(0.0)),
+        "push_ignore_streak": _or("r_push", 0),
+        "last_event_ts": F.col("ts"),
+    }
+    further = {
+        "balance_delta": F.when(ago == 0, F.lit(0.0)).otherwise((F.col("balance").cast("double") - ago) / F.abs(ago) * F.lit(100.0)),
+        "w7_avg": mean,
+        "spending_delta": F.when(F.col("w30_avg_amt") == 0, F.lit(0.0)).otherwise((F.col("w7_sum") - weekly) / weekly * F.lit(100.0)),
+        "distinct_counterparts_7d": F.size("counterparts_7d"),
+        "narrowing": (F.col("essential") > 0) & (F.col("exploratory") == 0) & (F.col("commercial") == 0),
+    }
+    return [own, further, {"w7_std": F.when(F.col("w7_count") >= 2, spread).otherwise(F.lit(0.0))}]
+
+
+#: Every column of the profile, in order.
+COLUMNS = [
+    *TL.EVENT_KEY, "record_ts", "ts_known", *TL.TXN_COLUMNS, *TL.APP_COLUMNS,
+    "ts_ms", "epoch", "epoch_start", "baseline_version", "is_cold_start", "applied", "applied_version", "cp_version",
+    "w90_avg_amt", "w90_min_amt", "w30_avg_amt", "estimated_monthly_income", "running_sum", "balance", "balance_ago", "balance_delta",
+    "crm_segment", "has_mortgage", "has_investments", "push_opt_in", "crm_clv", "has_manager", "avg_session_s", "crm_push_ignore_streak",
+    "credit_line_usage_pct", "days_past_due", "avg_payment_delay_days", "segment", "clv", "active_pattern", "cards",
+    "w7_sum", "w7_count", "w7_sum_sq", "w7_max", "w7_above_2x", "w7_avg", "w7_std", "spending_delta",
+    "counterparts_7d", "distinct_counterparts_7d", "wire_count", "from_app_count", "share", "from_app", "recent_significant",
+    "spend_category", "amt30", "cnt30", "avg90", *FEATURE_CATEGORIES, "feature_counts", "session_delta", "screens_avg",
+    "push_ignore_streak", "mortgage_views", "investment_views", "last_event_ts", "last_app_ts", "last_baseline_ts", "last_update_ts", "narrowing",
+]
 
 
 def build_profile(
@@ -234,411 +366,54 @@ def build_profile(
     feature_categories: list[str] | None = None,
     rules: RuleConfig = DEFAULT_RULES,
     side_rows: bool = False,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """The feature row: one row per hot-event record with every profile field after it.
-    With ``side_rows``, side updates get one too.
-
-    ``baselines`` are decoded baselines with ``counterparts_json`` kept.  ``feature_categories``
-    lists the feature-category spellings to count in ``feature_counts`` (the three known ones
-    by default).
-
-    The timeline is cut into chunks: a customer's 7-day epochs (side updates by their own
-    time; null-time events in a chunk of their own that comes first).  Rows are exchanged
-    once, hash-partitioned by (customer, chunk), so even a customer with a large share of all
-    events is spread over many tasks.  Every running value is computed inside the chunk and
-    completed with a *prefix* from the customer's earlier chunks: a per-chunk summary
-    (one row per customer and chunk, aggregated where the rows already are), a window over
-    those few summaries, and a join back on (customer, chunk).  Values that depend on other
-    running values take three such passes."""
-    tl = build_timeline(transactions, app_events, accounts, crm_profiles, loans, cards, customers, baselines)
-    amount0 = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
-    is_txn, is_app, is_hot = F.col("is_txn"), F.col("is_app"), F.col("is_hot")
-    kind = F.col("event_kind")
-    x = F.abs(amount0)
-    w90_avg = F.col("b_w90_avg_amt")
-    zero_dec = F.lit(0).cast("decimal(18,2)")
 
+    With ``side_rows``, side updates get one too.  ``columns`` names the fields that are wanted
+    (see `COLUMNS`; all by default); the event's key comes with them, and nothing is computed that
+    they don't depend on.  ``baselines`` are decoded baselines with ``counterparts_json`` kept.
+    ``feature_categories`` lists the feature-category spellings to count in ``feature_counts`` (the
+    three known ones by default).
+
+    The timeline is cut into chunks: a customer's 7-day epochs (side updates by their own time;
+    null-time events in a chunk of their own that comes first); see `running`.  Values that depend
+    on other running values take up to three passes."""
+    hot = TL.hot_events(transactions, app_events)
+    sides = [_card_states(s) if "c_card_id" in s.columns else s for s in TL.side_rows(accounts, crm_profiles, loans, cards, customers)]
+    line = TL.timeline(hot, sides)
+    line = line.withColumns({name: F.lit(None).cast(kind) for name, kind in SIDE_FIELDS.items() if name not in line.columns})
+    wanted = list(dict.fromkeys([*TL.EVENT_KEY, *(COLUMNS if columns is None else columns)]))
+    cats = list(dict.fromkeys([*FEATURE_CATEGORIES, *(feature_categories or [])]))
+    known = [*line.columns, *BASELINE_VALUES, "anchor_ms", "chunk", "epoch", "screen_state"]
+    steps, base = needed(_steps(cats, rules), wanted, known)
+    always = {"customer_id", "ts", "ts_known", "t_ms", "is_hot", "is_txn", "is_app", "event_kind", "merchant_category", *TL.ORDER}
+    if "screen_state" in base:
+        always.add("screens_visited_n")
+    line = written_once(line.select(*[c for c in line.columns if c in base | always]))
+
+    anchors = line.where("is_hot and ts_known").groupBy("customer_id").agg(F.min("t_ms").alias("anchor_ms"))
+    line = _with_baseline(line, anchors, baselines if base & set(BASELINE_VALUES) else None)
     chunk = (
-        F.when(is_hot & ~F.col("ts_known"), F.lit(NULL_CHUNK))
+        F.when(F.col("is_hot") & ~F.col("ts_known"), F.lit(NULL_CHUNK))
         .when(F.col("anchor_ms").isNull(), F.lit(0))
         .otherwise(F.floor((F.col("t_ms") - F.col("anchor_ms")) / F.lit(EPOCH_MS)))
         .cast("bigint")
     )
-    sig = is_txn & (
-        ((w90_avg > 0) & (x.cast("double") > F.lit(rules.significant_factor) * w90_avg))
-        | F.col("merchant_category").isin(*rules.sensitive_categories)
-    )
-    # The join above leaves the rows hash-partitioned by customer alone, which Spark would
-    # accept for (customer, chunk) windows; repartition explicitly so a customer's chunks
-    # land in different tasks.
-    tl = (
-        tl.withColumn("chunk", chunk)
-        .repartition("customer_id", "chunk")
-        .withColumn("epoch", F.when(F.col("chunk") == NULL_CHUNK, F.lit(0).cast("bigint")).otherwise(F.col("chunk")))
-        .withColumn("is_wire", F.coalesce(is_txn & F.col("channel").isin(*WIRE_CHANNELS), F.lit(False)))
-        .withColumn("is_sig", F.coalesce(sig, F.lit(False)))
-        .withColumn("amount0", amount0)
-    )
-
-    cats = list(dict.fromkeys(list(FEATURE_CATEGORIES) + list(feature_categories or [])))
-    fc = F.col("feature_category")
-    outflow = is_txn & (F.col("amount") < 0)
-    is_crm = kind == "CRM"
-    active_cust = (kind == "CUSTOMER") & F.col("cust_active")
-    opened = is_app & F.coalesce(F.col("is_push_opened"), F.lit(False))
-    w1, w1x = _w_chunk(), _w_chunk(frame=(U, -1))
-    segclv = F.when(is_crm, F.struct(F.col("crm.segment").alias("segment"), F.col("crm.clv").alias("clv"))).when(
-        active_cust, F.struct(F.col("cust.segment").alias("segment"), F.col("cust.clv").alias("clv"))
-    )
-    push = F.when(is_crm, F.col("crm.push_ignore_streak")).when(opened, F.lit(0))
-    sig_struct = F.struct(
-        F.col("ts").alias("ts"),
-        x.cast("double").alias("abs_amount"),
-        F.col("merchant_category").alias("category"),
-        F.col("channel").alias("channel"),
-    )
-    card_struct = F.struct(
-        F.col("c_card_id").alias("card_id"),
-        F.col("c_card_type").alias("card_type"),
-        F.col("c_status").alias("status"),
-        F.col("c_card_token").alias("card_token"),
-        F.coalesce(F.col("c_limit"), zero_dec).alias("plafond_limit"),
-        F.coalesce(F.col("c_used"), zero_dec).alias("plafond_used"),
-        F.col("c_billing_day").alias("billing_cycle_day"),
-    )
-    mort = is_app & _contains_any(F.col("screen_name"), MORTGAGE_SCREENS)
-    inv = is_app & _contains_any(F.col("screen_name"), INVESTMENT_SCREENS)
-    screen_n = F.coalesce(F.col("screens_visited_n").cast("int"), F.lit(1))
-
-    # ---- pass 1: running values inside the chunk that read only the rows themselves.
-    r1 = [
-        F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).over(w1).alias("_T_in"),
-        F.last("crm", True).over(w1).alias("_crm_in"),
-        F.last("loan", True).over(w1).alias("_loan_in"),
-        F.last(F.when(active_cust, F.col("cust")), True).over(w1).alias("_cust_in"),
-        F.last(segclv, True).over(w1).alias("_segclv_in"),
-        F.last(push, True).over(w1).alias("_push_in"),
-        F.max(F.when(is_app, F.col("t_ms"))).over(w1).alias("_lapp_ms_in"),
-        F.max(F.when(is_app, F.col("ts"))).over(w1).alias("_lapp_ts_in"),
-        F.max(F.when(~is_hot, F.col("t"))).over(w1).alias("_lupd_in"),
-        F.max(F.when(is_hot & F.col("b_has_counterparts"), F.col("b_version"))).over(w1).alias("_cpv_in"),
-        F.max(F.when(is_hot, F.col("b_version"))).over(w1x).alias("_pver_in"),
-        F.sum(F.when(is_txn, x)).over(w1).alias("_s_in"),
-        F.count(F.when(is_txn, F.lit(1))).over(w1).alias("_n_in"),
-        F.sum(F.when(is_txn, x.cast("double") * x.cast("double"))).over(w1).alias("_sq_in"),
-        F.max(F.when(is_txn, x)).over(w1).alias("_mx_in"),
-        F.count(F.when(is_txn & (w90_avg > 0) & (x.cast("double") > F.lit(2.0) * w90_avg), F.lit(1))).over(w1).alias("_ab_in"),
-        F.collect_set(F.when(is_txn, F.col("counterpart_token"))).over(w1).alias("_cps_in"),
-        F.count(F.when(F.col("is_wire"), F.lit(1))).over(w1).alias("_wc_in"),
-        F.count(F.when(mort, F.lit(1))).over(w1).alias("_mv_in"),
-        F.count(F.when(inv, F.lit(1))).over(w1).alias("_iv_in"),
-        F.when(
-            is_app,
-            F.collect_list(screen_n).over(_w_chunk("is_app", frame=(-(SCREENS_HORIZON - 1), 0))),
-        ).alias("_scr_in"),
-        F.count(F.when(is_app, F.lit(1))).over(w1).alias("_apps_in"),
-        F.sum(F.when(outflow, F.abs(F.col("amount")))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_s_in"),
-        F.count(F.when(outflow, F.lit(1))).over(_w_chunk("b_version", "merchant_category")).alias("_cat_n_in"),
-        F.when(
-            F.col("is_sig"),
-            F.collect_list(sig_struct).over(_w_chunk("is_sig", frame=(-(rules.significant_keep - 1), 0))),
-        ).alias("_sig_row"),
-        F.collect_list(F.when((kind == "CARD") & F.col("c_card_id").isNotNull(), card_struct)).over(w1).alias("_cards_in"),
-    ]
-    r1 += [F.count(F.when(is_app & (fc == c), F.lit(1))).over(w1).alias(f"_fc{i}_in") for i, c in enumerate(cats)]
-    t1 = _materialize(tl.select("*", *r1).withColumn("_sig_in", F.last("_sig_row", True).over(w1)))
-
-    # Summaries per (customer, chunk): the chunk's totals and its last values.
-    epoch_struct = F.struct(
-        F.sum(F.when(is_txn, x)).alias("s"),
-        F.count(F.when(is_txn, F.lit(1))).alias("n"),
-        F.sum(F.when(is_txn, x.cast("double") * x.cast("double"))).alias("sq"),
-        F.max(F.when(is_txn, x)).alias("mx"),
-        F.count(F.when(is_txn & (w90_avg > 0) & (x.cast("double") > F.lit(2.0) * w90_avg), F.lit(1))).alias("ab"),
-        F.collect_set(F.when(is_txn, F.col("counterpart_token"))).alias("cps"),
-        F.count(F.when(F.col("is_wire"), F.lit(1))).alias("wc"),
-        F.count(F.when(mort, F.lit(1))).alias("mv"),
-        F.count(F.when(inv, F.lit(1))).alias("iv"),
-        _last_by(_screens_fold(F.col("_scr_in"), F.lit(0.0))).alias("scr"),
-    )
-    s1 = t1.groupBy("customer_id", "chunk").agg(
-        F.sum(F.when(is_txn, F.col("amount0")).otherwise(zero_dec)).alias("T"),
-        _last_by(F.col("crm")).alias("crm"),
-        _last_by(F.col("loan")).alias("loan"),
-        _last_by(F.when(active_cust, F.col("cust"))).alias("cust"),
-        _last_by(segclv).alias("segclv"),
-        _last_by(push).alias("push"),
-        F.max(F.when(is_app, F.col("t_ms"))).alias("lapp_ms"),
-        F.max(F.when(is_app, F.col("ts"))).alias("lapp_ts"),
-        F.max(F.when(~is_hot, F.col("t"))).alias("lupd"),
-        F.max(F.when(is_hot & F.col("b_has_counterparts"), F.col("b_version"))).alias("cpv"),
-        F.max(F.when(is_hot, F.col("b_version"))).alias("ver"),
-        _last_by(F.col("_sig_row")).alias("sig"),
-        F.max_by(F.col("_cards_in"), _order()).alias("cards"),
-        epoch_struct.alias("e"),
-        *[F.count(F.when(is_app & (fc == c), F.lit(1))).alias(f"fc{i}") for i, c in enumerate(cats)],
-    )
-    wp = _w_prefix()
-    null_chunk_before = F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.col("e")), True).over(wp))
-    p1 = s1.select(
-        "customer_id",
-        "chunk",
-        F.sum("T").over(wp).alias("_T_p"),
-        F.last("crm", True).over(wp).alias("_crm_p"),
-        F.last("loan", True).over(wp).alias("_loan_p"),
-        F.last("cust", True).over(wp).alias("_cust_p"),
-        F.last("segclv", True).over(wp).alias("_segclv_p"),
-        F.last("push", True).over(wp).alias("_push_p"),
-        F.max("lapp_ms").over(wp).alias("_lapp_ms_p"),
-        F.max("lapp_ts").over(wp).alias("_lapp_ts_p"),
-        F.max("lupd").over(wp).alias("_lupd_p"),
-        F.max("cpv").over(wp).alias("_cpv_p"),
-        F.max("ver").over(wp).alias("_ver_p"),
-        _tail(F.flatten(F.collect_list(F.coalesce("sig", F.array().cast(t1.schema["_sig_row"].dataType))).over(wp)), rules.significant_keep).alias("_sig_p"),
-        F.flatten(F.collect_list("cards").over(wp)).alias("_cards_p"),
-        null_chunk_before.alias("_e_p"),
-        *[F.sum(f"fc{i}").over(wp).alias(f"_fc{i}_p") for i in range(len(cats))],
-    )
-    # Category spend since the applied baseline: earlier chunks' outflows of the same
-    # version and category, keyed by version|category per (customer, chunk).
-    cat_key = F.concat_ws("|", F.unix_micros("b_version").cast("string"), F.col("merchant_category"))
-    cat_null_key = F.concat_ws("|", F.lit("-"), F.col("merchant_category"))
-    cat_rows = t1.where(is_txn & F.col("merchant_category").isNotNull()).withColumn(
-        "_ck", F.when(F.col("b_version").isNotNull(), cat_key).otherwise(cat_null_key)
-    )
-    cat_chunks = cat_rows.groupBy("customer_id", "_ck", "chunk").agg(
-        F.sum(F.when(outflow, F.abs("amount"))).alias("s"), F.count(F.when(outflow, F.lit(1))).alias("n")
-    )
-    wck = Window.partitionBy("customer_id", "_ck").orderBy("chunk").rowsBetween(U, -1)
-    cat_prefix = (
-        cat_chunks.select("customer_id", "chunk", "_ck", F.sum("s").over(wck).alias("s"), F.sum("n").over(wck).alias("n"))
-        .where(F.col("n").isNotNull())
-        .groupBy("customer_id", "chunk")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_ck", F.struct("s", "n")))).alias("_cat_p"))
-    )
-    t2 = t1.join(p1, ["customer_id", "chunk"], "left").join(cat_prefix, ["customer_id", "chunk"], "left")
-
-    # ---- pass 2: running values that need the lifetime values of pass 1.
-    e_p = F.col("_e_p")
-    T = F.coalesce(F.col("_T_p"), zero_dec) + F.col("_T_in")
-    prev_ver = F.greatest(F.col("_pver_in"), F.col("_ver_p"))
-    applied = is_hot & F.col("b_version").isNotNull() & (prev_ver.isNull() | (F.col("b_version") > prev_ver))
-    wc = F.col("_wc_in") + F.coalesce(e_p["wc"], F.lit(0))
-    lift = F.when(applied, F.coalesce(F.col("b_wire_total"), F.lit(0)) - (wc - F.when(F.col("is_wire"), 1).otherwise(0)))
-    lapp_ms = F.coalesce(F.col("_lapp_ms_in"), F.col("_lapp_ms_p"))
-    gap_s = F.expr("(t_ms - coalesce(_lapp_ms_in, _lapp_ms_p)) div 1000")
-    from_app = F.col("is_wire") & lapp_ms.isNotNull() & (gap_s <= rules.p05_app_gap_s)
-    crm_t = F.coalesce(F.col("_crm_in"), F.col("_crm_p"))
-    dur = F.coalesce(F.col("session_duration_s"), F.lit(0))
-    avg_s = F.coalesce(crm_t["avg_session_s"], F.lit(0))
-    sd_val = F.when(is_app & (dur > 0) & (avg_s > 0), (dur - avg_s).cast("double") / avg_s * F.lit(100.0))
-    active_acct = (kind == "ACCOUNT") & (F.col("acct_status") == "active")
-    acct_struct = F.struct(T.cast("decimal(28,2)").alias("T"), F.coalesce(F.col("acct_balance"), zero_dec).alias("bal"))
-    t2 = (
-        t2.withColumn("running_sum", T.cast("decimal(20,2)"))
-        .withColumn("applied", applied)
-        .withColumn("_lift", lift)
-        .withColumn("from_app", from_app)
-        .withColumn("_sd_val", sd_val)
-        .withColumn("_wc", wc)
-    )
-    scr_start = F.when(F.col("_apps_in") <= SCREENS_HORIZON, F.coalesce(e_p["scr"], F.lit(0.0))).otherwise(F.lit(0.0))
-    t2 = t2.withColumn("_scr_val", F.when(is_app, _screens_fold(F.col("_scr_in"), scr_start)))
-    r2 = [
-        F.last("_scr_val", True).over(w1).alias("_scr_carry"),
-        F.max("_lift").over(w1).alias("_lift_in"),
-        F.count(F.when(F.col("from_app"), F.lit(1))).over(w1).alias("_fa_in"),
-        F.last("_sd_val", True).over(w1).alias("_sd_in"),
-        F.collect_list(F.when(active_acct, acct_struct)).over(w1).alias("_acct_in"),
-    ]
-    t2 = _materialize(t2.select("*", *r2))
-    s2 = t2.groupBy("customer_id", "chunk").agg(
-        F.max("_lift").alias("lift"),
-        F.count(F.when(F.col("from_app"), F.lit(1))).alias("fa"),
-        _last_by(F.col("_sd_val")).alias("sd"),
-        F.max_by(F.col("_acct_in"), _order()).alias("acct"),
-    )
-    p2 = s2.select(
-        "customer_id",
-        "chunk",
-        F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.struct("lift", "fa")), True).over(wp)).alias("_e2_p"),
-        F.last("sd", True).over(wp).alias("_sd_p"),
-        F.flatten(F.collect_list("acct").over(wp)).alias("_acct_p"),
-    )
-    t3 = t2.join(p2, ["customer_id", "chunk"], "left")
-
-    # ---- pass 3: balance, wire share and the balance 30 days ago.
-    start = _fold_accounts(F.coalesce(F.col("_acct_p"), F.array().cast(t2.schema["_acct_in"].dataType)), F.lit(0).cast("decimal(28,2)"))
-    balance = (F.col("running_sum") + _fold_accounts(F.col("_acct_in"), start)).cast("decimal(20,2)")
-    lift_max = F.greatest(F.col("_lift_in"), F.col("_e2_p.lift"))
-    wire_count = F.col("_wc") + F.greatest(F.lit(0), F.coalesce(lift_max, F.lit(0)))
-    fa_total = F.col("_fa_in") + F.coalesce(F.col("_e2_p.fa"), F.lit(0))
-    t3 = t3.withColumn("balance", balance).withColumn("wire_count", wire_count).withColumn("from_app_count", fa_total)
-    prior = F.col("balance") - F.when(is_txn, F.col("amount0")).otherwise(zero_dec)
-    w30_sum = F.col("b_w30_sum_amt")
-    t3 = t3.withColumn(
-        "_ago_val", F.when(F.col("applied") & (prior > 0) & (w30_sum != 0), prior.cast("double") - w30_sum)
-    ).withColumn("_share_val", F.when(F.col("is_wire"), F.col("from_app_count").cast("double") / F.col("wire_count")))
-    t3 = t3.select("*", F.last("_ago_val", True).over(w1).alias("_ago_in"), F.last("_share_val", True).over(w1).alias("_share_in"))
-    s3 = t3.groupBy("customer_id", "chunk").agg(
-        _last_by(F.col("_ago_val")).alias("ago"), _last_by(F.col("_share_val")).alias("share")
-    )
-    p3 = s3.select(
-        "customer_id",
-        "chunk",
-        F.last("ago", True).over(wp).alias("_ago_p"),
-        F.when(F.col("chunk") == 0, F.last(F.when(F.col("chunk") == NULL_CHUNK, F.col("share")), True).over(wp)).alias("_share_p"),
-    )
-    t4 = t3.join(p3, ["customer_id", "chunk"], "left")
-
-    # Final lifetime and epoch values, under the names the derivation reads.
-    sig_type = t1.schema["_sig_row"].dataType
-    cat_pref = F.when(
-        F.col("merchant_category").isNotNull(),
-        F.try_element_at(
-            "_cat_p",
-            F.when(F.col("b_version").isNotNull(), cat_key).otherwise(cat_null_key),
-        ),
-    )
-    hot = (t4 if side_rows else t4.where(is_hot)).select(
-        "*",
-        F.coalesce(F.col("_crm_in"), F.col("_crm_p")).alias("crm_c"),
-        F.coalesce(F.col("_loan_in"), F.col("_loan_p")).alias("loan_c"),
-        F.coalesce(F.col("_cust_in"), F.col("_cust_p")).alias("cust_c"),
-        F.coalesce(F.col("_segclv_in"), F.col("_segclv_p")).alias("segclv_c"),
-        F.coalesce(F.col("_push_in"), F.col("_push_p")).alias("push_streak_c"),
-        F.coalesce(F.col("_lapp_ts_in"), F.col("_lapp_ts_p")).alias("last_app_ts"),
-        F.greatest(F.col("_lupd_in"), F.col("_lupd_p")).alias("last_update_ts"),
-        F.greatest(F.col("_cpv_in"), F.col("_cpv_p")).alias("cp_version"),
-        (F.coalesce(F.col("_s_in"), F.lit(0).cast("decimal(28,2)")) + F.coalesce(e_p["s"], F.lit(0).cast("decimal(28,2)"))).alias("_w7_sum_dec"),
-        (F.col("_n_in") + F.coalesce(e_p["n"], F.lit(0))).alias("w7_count"),
-        (F.coalesce(F.col("_sq_in"), F.lit(0.0)) + F.coalesce(e_p["sq"], F.lit(0.0))).alias("_w7_sum_sq"),
-        F.greatest(F.col("_mx_in"), e_p["mx"]).alias("_w7_max"),
-        (F.col("_ab_in") + F.coalesce(e_p["ab"], F.lit(0))).alias("w7_above_2x"),
-        F.array_sort(F.array_union(F.col("_cps_in"), F.coalesce(e_p["cps"], F.array().cast("array<string>")))).alias("counterparts_7d"),
-        (F.col("_mv_in") + F.coalesce(e_p["mv"], F.lit(0))).alias("mortgage_views"),
-        (F.col("_iv_in") + F.coalesce(e_p["iv"], F.lit(0))).alias("investment_views"),
-        F.coalesce(F.col("_scr_carry"), e_p["scr"], F.lit(0.0)).alias("screens_avg_v"),
-        F.when(
-            F.col("merchant_category").isNotNull(),
-            F.coalesce(F.col("_cat_s_in"), F.lit(0).cast("decimal(28,2)")) + F.coalesce(cat_pref["s"], F.lit(0).cast("decimal(28,2)")),
-        ).alias("_cat_sum"),
-        F.when(F.col("merchant_category").isNotNull(), F.col("_cat_n_in") + F.coalesce(cat_pref["n"], F.lit(0))).alias("_cat_cnt"),
-        _tail(F.concat(F.coalesce(F.col("_sig_p"), F.array().cast(sig_type)), F.coalesce(F.col("_sig_in"), F.array().cast(sig_type))), rules.significant_keep).alias("_recent"),
-        F.concat(F.coalesce(F.col("_cards_p"), F.array().cast(t1.schema["_cards_in"].dataType)), F.col("_cards_in")).alias("_card_list"),
-        F.coalesce(F.col("_sd_in"), F.col("_sd_p"), F.lit(0.0)).alias("session_delta"),
-        F.coalesce(F.col("_ago_in"), F.col("_ago_p"), F.lit(0.0)).alias("balance_ago"),
-        F.coalesce(F.col("_share_in"), F.col("_share_p"), F.lit(0.0)).alias("share"),
-        *[(F.col(f"_fc{i}_in") + F.coalesce(F.col(f"_fc{i}_p"), F.lit(0))).alias(f"_fc_{i}") for i in range(len(cats))],
-    )
-    return _derive(hot, cats, rules)
-
-
-def _latest_cards(card_list: Column) -> Column:
-    """Last state of every card in the running list of card rows, sorted by card_id."""
-    rev = F.reverse(card_list)
-    latest = F.filter(
-        rev, lambda c, i: ~F.exists(F.slice(rev, F.lit(1), i), lambda y: y["card_id"] == c["card_id"])
-    )
-    return F.array_sort(latest, lambda a, b: F.when(a["card_id"] < b["card_id"], -1).when(a["card_id"] > b["card_id"], 1).otherwise(0))
-
-
-def _derive(hot: DataFrame, cats: list[str], rules: RuleConfig) -> DataFrame:
-    crm = F.col("crm_c")
-    fc_entries = F.filter(
-        F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"_fc_{i}").alias("v")) for i, c in enumerate(cats)]),
-        lambda e: e["v"] > 0,
-    )
-    screens = F.col("screens_avg_v")
-    w7_sum = F.coalesce(F.col("_w7_sum_dec").cast("double"), F.lit(0.0))
-    n = F.col("w7_count")
-    w7_avg = F.when(n > 0, w7_sum / n).otherwise(F.lit(0.0))
-    w7_sq = F.coalesce(F.col("_w7_sum_sq"), F.lit(0.0))
-    w7_std = F.when(n >= 2, F.sqrt(F.greatest(F.lit(0.0), w7_sq / n - w7_avg * w7_avg))).otherwise(F.lit(0.0))
-    w30_avg = F.coalesce(F.col("b_w30_avg_amt"), F.lit(0.0))
-    weekly = w30_avg / F.lit(rules.weeks_per_month)
-    has_cat = F.col("is_txn") & F.col("merchant_category").isNotNull() & (F.length("merchant_category") > 0)
-    balance_d = F.col("balance").cast("double")
-    ago = F.col("balance_ago")
-    out = hot.select(
-        *TL.EVENT_KEY,
-        "record_ts",
-        "ts_known",
-        *[c for c in TL.TXN_COLUMNS],
-        *[c for c in TL.APP_COLUMNS],
-        F.col("t_ms").alias("ts_ms"),
-        "epoch",
-        F.when(F.col("anchor_ms").isNotNull(), F.timestamp_millis(F.col("anchor_ms") + F.col("epoch") * F.lit(EPOCH_MS))).alias(
-            "epoch_start"
-        ),
-        # baseline
-        F.col("b_version").alias("baseline_version"),
-        F.coalesce(F.col("b_is_cold_start"), F.lit(False)).alias("is_cold_start"),
-        "applied",
-        F.col("b_version").alias("applied_version"),
-        "cp_version",
-        F.coalesce(F.col("b_w90_avg_amt"), F.lit(0.0)).alias("w90_avg_amt"),
-        F.coalesce(F.col("b_w90_min_amt"), F.lit(0.0)).alias("w90_min_amt"),
-        F.coalesce(F.col("b_w30_avg_amt"), F.lit(0.0)).alias("w30_avg_amt"),
-        F.coalesce(F.col("b_estimated_monthly_income"), F.lit(0.0)).alias("estimated_monthly_income"),
-        # balances
-        "running_sum",
-        "balance",
-        "balance_ago",
-        F.when(ago == 0, F.lit(0.0)).otherwise((balance_d - ago) / F.abs(ago) * F.lit(100.0)).alias("balance_delta"),
-        # side state
-        F.when(crm.isNull(), F.lit("retail")).otherwise(crm["segment"]).alias("crm_segment"),
-        F.coalesce(crm["has_mortgage"], F.lit(False)).alias("has_mortgage"),
-        F.coalesce(crm["has_investments"], F.lit(False)).alias("has_investments"),
-        F.when(crm.isNull(), F.lit(True)).otherwise(crm["push_opt_in"]).alias("push_opt_in"),
-        F.coalesce(crm["clv"], F.lit(0.0)).alias("crm_clv"),
-        F.coalesce(crm["has_manager"], F.lit(False)).alias("has_manager"),
-        F.coalesce(crm["avg_session_s"], F.lit(0)).alias("avg_session_s"),
-        F.coalesce(crm["push_ignore_streak"], F.lit(0)).alias("crm_push_ignore_streak"),
-        F.coalesce(F.col("loan_c.credit_line_usage_pct"), F.lit(0.0)).alias("credit_line_usage_pct"),
-        F.coalesce(F.col("loan_c.days_past_due"), F.lit(0)).alias("days_past_due"),
-        F.coalesce(F.col("loan_c.avg_payment_delay_days"), F.lit(0)).alias("avg_payment_delay_days"),
-        F.when(F.col("segclv_c").isNull(), F.lit("retail")).otherwise(F.col("segclv_c.segment")).alias("segment"),
-        F.coalesce(F.col("segclv_c.clv"), F.lit(0.0)).alias("clv"),
-        F.coalesce(F.col("cust_c.active_pattern"), F.lit("ordinary")).alias("active_pattern"),
-        _latest_cards(F.col("_card_list")).alias("cards"),
-        # running aggregates
-        w7_sum.alias("w7_sum"),
-        "w7_count",
-        w7_sq.alias("w7_sum_sq"),
-        F.coalesce(F.col("_w7_max").cast("double"), F.lit(0.0)).alias("w7_max"),
-        "w7_above_2x",
-        w7_avg.alias("w7_avg"),
-        w7_std.alias("w7_std"),
-        F.when(w30_avg == 0, F.lit(0.0)).otherwise((w7_sum - weekly) / weekly * F.lit(100.0)).alias("spending_delta"),
-        "counterparts_7d",
-        F.size("counterparts_7d").alias("distinct_counterparts_7d"),
-        "wire_count",
-        "from_app_count",
-        "share",
-        "from_app",
-        F.coalesce(F.col("_recent"), F.array().cast(
-            "array<struct<ts:timestamp,abs_amount:double,category:string,channel:string>>"
-        )).alias("recent_significant"),
-        F.when(has_cat, F.col("merchant_category")).alias("spend_category"),
-        F.when(has_cat, F.coalesce(F.col("b_cat_amt"), F.lit(0.0)) + F.coalesce(F.col("_cat_sum").cast("double"), F.lit(0.0))).alias("amt30"),
-        F.when(has_cat, F.coalesce(F.col("b_cat_cnt"), F.lit(0)) + F.col("_cat_cnt")).alias("cnt30"),
-        F.when(has_cat, F.col("b_cat_avg")).alias("avg90"),
-        *[F.col(f"_fc_{i}").alias(c) for i, c in enumerate(cats[:3])],
-        F.map_from_entries(fc_entries).alias("feature_counts"),
-        "session_delta",
-        screens.alias("screens_avg"),
-        F.coalesce(F.col("push_streak_c"), F.lit(0)).alias("push_ignore_streak"),
-        "mortgage_views",
-        "investment_views",
-        F.col("ts").alias("last_event_ts"),
-        "last_app_ts",
-        F.col("b_version").alias("last_baseline_ts"),
-        "last_update_ts",
-    )
-    return out.withColumn(
-        "narrowing", (F.col("essential") > 0) & (F.col("exploratory") == 0) & (F.col("commercial") == 0)
-    )
+    epoch = F.when(F.col("chunk") == NULL_CHUNK, F.lit(0).cast("bigint")).otherwise(F.col("chunk"))
+    # the join leaves rows dealt by customer alone, which would do for the windows, but not spread a busy one
+    rows = line.withColumn("chunk", chunk).withColumn("epoch", epoch).repartition(*CHUNK)
+    rows = rows.select(*[c for c in rows.columns if c in base | always | {"chunk", "epoch"}])
+    if "screen_state" in base:
+        rows = _with_screens(rows)
+    passes = 0
+    for step in steps:
+        running = any(isinstance(v, Running) for v in step.values())
+        if running and passes:
+            rows = written_once(rows)
+        passes += running
+        rows = with_running(rows, step) if running else rows.withColumns(step)
+    return (rows if side_rows else rows.where("is_hot")).select(*wanted)
 
 
 def counterpart_matches(profile: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -449,4 +449,12 @@ def test_screens_average_over_a_long_epoch(spark):
     for r in app:
         n = r["screens_visited_n"] if r["screens_visited_n"] is not None else 1
         avg = float(n) if avg == 0 else 0.9 * avg + 0.1 * n
-        assert got[r["record_offset"]] == avg, r["record_offset"]
+        assert close(got[r["record_offset"]], avg), r["record_offset"]
+
+
+def test_screens_average_goes_on_after_a_thousand_empty_sessions(spark):
+    counts = [5] + [0] * 1000 + [10]
+    app = [dict(event_id=f"E{i:05d}", customer_id="C1", screens_visited_n=n, event_ts=ts(BASE_MS + i * 60_000), record_offset=i) for i, n in enumerate(counts)]
+    f = frames(spark, dict(tx=[], app=app, acc=[], crm=[], loan=[], card=[], cust=[], base=[]))
+    got = {r["record_offset"]: r["screens_avg"] for r in build_profile(f["tx"], f["app"], columns=["screens_avg"]).select("record_offset", "screens_avg").collect()}
+    assert (got[0], got[1]) == (5.0, 4.5) and close(got[1001], 1.0)
