@@ -8,7 +8,7 @@ Catalyst prunes everything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from ..sources import decode as D
 from ..sources import sinks as SK
 from ..sources.topics import TopicSet
 from . import profile as PF
+from .running import names_in
 
 KEY = TL.EVENT_KEY
 ALL_INPUTS = ("accounts", "crm_profiles", "loans", "cards", "customers", BASELINE_TOPIC)
@@ -158,18 +159,24 @@ def _feature_categories(ts: TopicSet) -> list[str]:
     return sorted(r[0] for r in rows.collect())
 
 
-def profile(spark: SparkSession, root: str, *topics: str, feature_categories=None) -> DataFrame:
-    """The feature row built from transactions, app events and the given other topics."""
-    ts = _ts(spark, root)
-    inputs = ts.profile_inputs("transactions", "app_events", *topics)
-    return PF.build_profile(**inputs, feature_categories=feature_categories)
+def profile(spark: SparkSession, root: str, *topics: str, columns, feature_categories=None) -> DataFrame:
+    """Columns of the feature row, built from transactions, app events and the given other topics."""
+    inputs = _ts(spark, root).profile_inputs("transactions", "app_events", *topics)
+    return PF.build_profile(**inputs, columns=columns, feature_categories=feature_categories)
 
 
-def full_profile(spark: SparkSession, root: str, with_counterparts: bool = True, side_rows: bool = False) -> DataFrame:
-    """The feature row from every input, with counterpart histories matched."""
-    ts = _ts(spark, root)
-    inputs = ts.profile_inputs("transactions", "app_events", *ALL_INPUTS)
-    prof = PF.build_profile(**inputs, side_rows=side_rows)
+def profile_fields(spark: SparkSession, root: str, topics: list[str], *fields: str | Column) -> DataFrame:
+    """The key of every hot event and some fields of its profile, or expressions over them."""
+    columns = {f for f in fields if isinstance(f, str)}.union(*(names_in(f, PF.COLUMNS) for f in fields if isinstance(f, Column)))
+    return profile(spark, root, *topics, columns=sorted(columns)).select(*KEY, *fields)
+
+
+def full_profile(spark: SparkSession, root: str, with_counterparts: bool = True, side_rows: bool = False, columns=None) -> DataFrame:
+    """The feature row, or the given columns of it, from every input, with counterpart histories matched."""
+    inputs = _ts(spark, root).profile_inputs("transactions", "app_events", *ALL_INPUTS)
+    if columns is not None and with_counterparts:
+        columns = [*columns, "counterpart_token", "cp_version"]
+    prof = PF.build_profile(**inputs, side_rows=side_rows, columns=columns)
     if with_counterparts:
         prof = PF.counterpart_matches(prof, inputs[BASELINE_TOPIC])
     return prof
@@ -177,7 +184,7 @@ def full_profile(spark: SparkSession, root: str, with_counterparts: bool = True,
 
 def baseline_apply(spark: SparkSession, root: str) -> DataFrame:
     """Hot events at which a newer baseline version is merged into the profile."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, "applied", "applied_version", F.col("cp_version").alias("counterparts_version"))
+    return profile_fields(spark, root, [BASELINE_TOPIC], "applied", "applied_version", F.col("cp_version").alias("counterparts_version"))
 
 
 def counterpart_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +192,7 @@ def counterpart_lookup(spark: SparkSession, root: str) -> DataFrame:
     ts = _ts(spark, root)
     base = ts.baselines()
     inputs = ts.profile_inputs("transactions", "app_events")
-    prof = PF.build_profile(**inputs, baselines=base)
+    prof = PF.build_profile(**inputs, baselines=base, columns=["counterpart_token", "cp_version"])
     m = PF.counterpart_matches(prof, base).where(F.col("event_kind") == "TRANSACTION")
     return m.select(
         *KEY,
@@ -202,18 +209,20 @@ def counterpart_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def account_seed(spark: SparkSession, root: str) -> DataFrame:
     """Balance after each hot event, seeded from active account rows while it is zero."""
-    return profile(spark, root, "accounts").select(*KEY, "balance")
+    return profile_fields(spark, root, ["accounts"], "balance")
 
 
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative signed sum of the customer's transaction amounts."""
-    return profile(spark, root).select(*KEY, "running_sum")
+    return profile_fields(spark, root, [], "running_sum")
 
 
 def crm_state(spark: SparkSession, root: str) -> DataFrame:
     """CRM-held profile fields in force at each hot event."""
-    return profile(spark, root, "crm_profiles").select(
-        *KEY,
+    return profile_fields(
+        spark,
+        root,
+        ["crm_profiles"],
         F.col("crm_segment").alias("segment"),
         "has_mortgage",
         "has_investments",
@@ -227,12 +236,12 @@ def crm_state(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_state(spark: SparkSession, root: str) -> DataFrame:
     """Credit-line usage and delinquency from the latest loan row."""
-    return profile(spark, root, "loans").select(*KEY, "credit_line_usage_pct", "days_past_due", "avg_payment_delay_days")
+    return profile_fields(spark, root, ["loans"], "credit_line_usage_pct", "days_past_due", "avg_payment_delay_days")
 
 
 def card_state(spark: SparkSession, root: str) -> DataFrame:
     """State of every known card of the customer at each hot event."""
-    p = profile(spark, root, "cards").select(*KEY, F.explode("cards").alias("c"))
+    p = profile_fields(spark, root, ["cards"], F.explode("cards").alias("c"))
     return p.select(
         *KEY,
         "c.card_id",
@@ -247,95 +256,91 @@ def card_state(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_state(spark: SparkSession, root: str) -> DataFrame:
     """Segment, active pattern and lifetime value from customer and CRM rows."""
-    return profile(spark, root, "customers", "crm_profiles").select(*KEY, "segment", "active_pattern", "clv")
+    return profile_fields(spark, root, ["customers", "crm_profiles"], "segment", "active_pattern", "clv")
 
 
 def w7_epochs(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day tumbling epoch of every hot event, anchored per customer."""
-    return profile(spark, root).select(*KEY, "epoch", "epoch_start")
+    return profile_fields(spark, root, [], "epoch", "epoch_start")
 
 
 def w7_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running epoch statistics of absolute transaction amounts."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, "w7_sum", "w7_count", "w7_sum_sq", "w7_max", "w7_above_2x")
+    return profile_fields(spark, root, [BASELINE_TOPIC], "w7_sum", "w7_count", "w7_sum_sq", "w7_max", "w7_above_2x")
 
 
 def w7_moments(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population standard deviation of the epoch's absolute amounts."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, "w7_avg", "w7_std")
+    return profile_fields(spark, root, [BASELINE_TOPIC], "w7_avg", "w7_std")
 
 
 def distinct_counterparts_7d(spark: SparkSession, root: str) -> DataFrame:
     """Exact set and count of counterparts in the current epoch."""
-    return profile(spark, root).select(
-        *KEY, F.col("counterparts_7d").alias("counterparts"), F.col("distinct_counterparts_7d").alias("distinct_count")
-    )
+    found = profile_fields(spark, root, [], "counterparts_7d", "distinct_counterparts_7d")
+    return found.withColumnsRenamed({"counterparts_7d": "counterparts", "distinct_counterparts_7d": "distinct_count"})
 
 
 def wire_origin(spark: SparkSession, root: str) -> DataFrame:
     """Wire transfers in the epoch, those made right after app use, and their share."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, "wire_count", "from_app_count", "share")
+    return profile_fields(spark, root, [BASELINE_TOPIC], "wire_count", "from_app_count", "share")
 
 
 def significant_events(spark: SparkSession, root: str) -> DataFrame:
     """Last ten significant transactions at each hot event."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, F.col("recent_significant").alias("recent"))
+    return profile_fields(spark, root, [BASELINE_TOPIC], F.col("recent_significant").alias("recent"))
 
 
 def category_spend_30d(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-day spend and count in the transaction's category."""
-    p = profile(spark, root, BASELINE_TOPIC).where(F.col("spend_category").isNotNull())
-    return p.select(*KEY, "merchant_category", "amt30", "cnt30", "avg90")
+    p = profile_fields(spark, root, [BASELINE_TOPIC], "spend_category", "merchant_category", "amt30", "cnt30", "avg90")
+    return p.where(F.col("spend_category").isNotNull()).drop("spend_category")
 
 
 def feature_usage(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime app events per feature category."""
     cats = _feature_categories(_ts(spark, root))
-    return profile(spark, root, feature_categories=cats).select(
-        *KEY, "essential", "exploratory", "commercial", "feature_counts"
-    )
+    columns = ["essential", "exploratory", "commercial", "feature_counts"]
+    return profile(spark, root, columns=columns, feature_categories=cats)
 
 
 def feature_narrowing(spark: SparkSession, root: str) -> DataFrame:
     """Whether lifetime app use has narrowed to essential features only."""
-    return profile(spark, root).select(*KEY, "narrowing")
+    return profile_fields(spark, root, [], "narrowing")
 
 
 def session_delta(spark: SparkSession, root: str) -> DataFrame:
     """Percent deviation of the latest session length from the CRM average."""
-    return profile(spark, root, "crm_profiles").select(*KEY, "session_delta")
+    return profile_fields(spark, root, ["crm_profiles"], "session_delta")
 
 
 def screens_ema(spark: SparkSession, root: str) -> DataFrame:
     """Exponential average of screens per session within the epoch."""
-    return profile(spark, root).select(*KEY, "screens_avg")
+    return profile_fields(spark, root, [], "screens_avg")
 
 
 def push_streak(spark: SparkSession, root: str) -> DataFrame:
     """Ignored-push streak set by CRM rows and zeroed by opened pushes."""
-    return profile(spark, root, "crm_profiles").select(*KEY, "push_ignore_streak")
+    return profile_fields(spark, root, ["crm_profiles"], "push_ignore_streak")
 
 
 def intent_views(spark: SparkSession, root: str) -> DataFrame:
     """Mortgage and investment screen views in the epoch."""
-    return profile(spark, root).select(*KEY, "mortgage_views", "investment_views")
+    return profile_fields(spark, root, [], "mortgage_views", "investment_views")
 
 
 def last_activity(spark: SparkSession, root: str) -> DataFrame:
     """Times of the last hot event, app event, applied baseline and side update."""
-    return profile(spark, root, *ALL_INPUTS).select(
-        *KEY, "last_event_ts", "last_app_ts", "last_baseline_ts", "last_update_ts"
-    )
+    return profile_fields(spark, root, ALL_INPUTS, "last_event_ts", "last_app_ts", "last_baseline_ts", "last_update_ts")
 
 
 def balance_delta(spark: SparkSession, root: str) -> DataFrame:
     """Percent change of the balance against its estimate 30 days ago."""
-    return profile(spark, root, "accounts", BASELINE_TOPIC).select(*KEY, "balance_ago", "balance_delta")
+    return profile_fields(spark, root, ["accounts", BASELINE_TOPIC], "balance_ago", "balance_delta")
 
 
 def spending_delta(spark: SparkSession, root: str) -> DataFrame:
     """Epoch spending against the baseline's average week."""
-    return profile(spark, root, BASELINE_TOPIC).select(*KEY, "spending_delta")
+    return profile_fields(spark, root, [BASELINE_TOPIC], "spending_delta")
 
 
 # ----------------------------------------------------------------------------- rules
@@ -343,7 +348,7 @@ def spending_delta(spark: SparkSession, root: str) -> DataFrame:
 
 def _rule_job(name: str, fn, needs_counterparts: bool):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        prof = full_profile(spark, root, with_counterparts=needs_counterparts)
+        prof = full_profile(spark, root, with_counterparts=needs_counterparts, columns=names_in(fn(), PF.COLUMNS))
         return prof.select(*KEY, F.explode(fn()).alias("code"))
 
     job.__name__ = name
@@ -372,9 +377,9 @@ i13_new_subscription = _rule_job("i13_new_subscription", R.i13_new_subscription,
 i14_subscription_increase = _rule_job("i14_subscription_increase", R.i14_subscription_increase, True)
 
 
-def patterns_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Feature row with ``patterns`` (all rules, cold-start gate applied)."""
-    return with_patterns(full_profile(spark, root))
+def patterns_frame(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Every hot event with ``patterns`` (all rules, cold-start gate applied) and the given profile columns."""
+    return with_patterns(full_profile(spark, root, columns={*columns, *names_in(R.detect_patterns(), PF.COLUMNS)}))
 
 
 def with_patterns(prof: DataFrame) -> DataFrame:
@@ -531,18 +536,18 @@ def market_attach(spark: SparkSession, root: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Scoring request of every hot event."""
-    return SC.score_request(patterns_frame(spark, root)).select(*KEY, "request")
+    return SC.score_request(patterns_frame(spark, root, *SC.REQUEST_FIELDS)).select(*KEY, "request")
 
 
 def score_events(spark: SparkSession, root: str) -> DataFrame:
     """Every hot event scored by the in-process pattern scorer."""
-    req = SC.score_request(patterns_frame(spark, root)).select(*KEY, "patterns", "request")
+    req = SC.score_request(patterns_frame(spark, root, *SC.REQUEST_FIELDS)).select(*KEY, "patterns", "request")
     return SC.score_events(req, SC.PatternScorer()).drop("request")
 
 
 def score_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Scoring with failures and time-outs turned into UNKNOWN / TIMEOUT, never dropped."""
-    req = SC.score_request(patterns_frame(spark, root)).select(*KEY, "patterns", "request")
+    req = SC.score_request(patterns_frame(spark, root, *SC.REQUEST_FIELDS)).select(*KEY, "patterns", "request")
     scored = SC.score_events(req, SC.FaultyScorer(SC.PatternScorer()), timeout_s=0.1, max_in_flight=16)
     return SC.decide_scored(scored).drop("request")
 
@@ -615,7 +620,7 @@ def enrich(patterns: DataFrame, context: DataFrame) -> DataFrame:
 
 def enriched_frame(spark: SparkSession, root: str) -> DataFrame:
     """Feature row with patterns, market context, scores and decision for every hot event."""
-    return enrich(patterns_frame(spark, root), market_context(spark, root))
+    return enrich(patterns_frame(spark, root, *SC.REQUEST_FIELDS, *PROFILE_SNAPSHOT), market_context(spark, root))
 
 
 def enrich_events_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -676,7 +681,7 @@ def learn_intent_scorer(spark: SparkSession, root: str) -> DataFrame:
     """Train the intent scorer on 70% of customers; accuracy on both splits next to the
     accuracy of always answering the most frequent label."""
     ts = _ts(spark, root)
-    prof = PF.build_profile(**ts.profile_inputs("transactions", "app_events", BASELINE_TOPIC))
+    prof = PF.build_profile(**ts.profile_inputs("transactions", "app_events", BASELINE_TOPIC), columns=LRN.FEATURES)
     # The labelled rows feed several passes (fit, two evaluations): cut the lineage once,
     # into the cluster's checkpoint folder, so the profile is computed a single time.
     rows = LRN.labelled_rows(prof, ts.decoded("customers")).checkpoint()

@@ -406,6 +406,8 @@ def build_profile(
     rows = rows.select(*[c for c in rows.columns if c in base | always | {"chunk", "epoch"}])
     if "screen_state" in base:
         rows = _with_screens(rows)
+    if base & set(BASELINE_VALUES):
+        rows = written_once(rows)
     passes = 0
     for step in steps:
         running = any(isinstance(v, Running) for v in step.values())

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import shutil
+import threading
 import time
 
 from pyspark.sql import functions as F
@@ -95,5 +96,19 @@ def test_healthy_calls_succeed_beside_stuck_ones():
             time.sleep(1.5)
         return {"intentClass": "ORDINARY", "riskScore": 0.5}
 
-    found = SC._call_all([json.dumps({"n": i}) for i in range(20)], scorer, 0.3, 4)
+    found = SC.ScoringCalls(scorer, 0.3, 4)([json.dumps({"n": i}) for i in range(20)])
     assert [r[3] for r in found] == ["TIMEOUT" if i % 5 == 0 else "OK" for i in range(20)]
+
+
+def test_stuck_calls_stay_within_the_limit():
+    stop, most = threading.Event(), []
+
+    def scorer(request):
+        most.append(sum(t.name.endswith("(_call)") for t in threading.enumerate()))
+        stop.wait()
+        return {"intentClass": "ORDINARY"}
+
+    calls = SC.ScoringCalls(scorer, 0.02, 5)
+    assert [r[3] for r in calls(["{}"] * 200) + calls(["{}"] * 200)] == ["TIMEOUT"] * 400
+    assert len(most) == calls.open == 5 and max(most) <= 5
+    stop.set()
