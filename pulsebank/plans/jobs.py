@@ -8,6 +8,8 @@ Catalyst prunes everything else.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +36,11 @@ KEY = TL.EVENT_KEY
 ALL_INPUTS = ("accounts", "crm_profiles", "loans", "cards", "customers", BASELINE_TOPIC)
 
 
+def source_tag(root: str) -> str:
+    """A short name for a replay folder, for tables that are kept for it."""
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
+
+
 def _ts(spark: SparkSession, root: str) -> TopicSet:
     return TopicSet(spark, root)
 
@@ -691,22 +698,3 @@ def learn_intent_scorer(spark: SparkSession, root: str) -> DataFrame:
     return LRN.evaluate_with_baseline(model, train, "train", top).unionByName(
         LRN.evaluate_with_baseline(model, test, "held_out", top)
     )
-
-
-def publish_decoded(spark: SparkSession, root: str, out_root: str) -> dict:
-    """Write every topic's typed table and its quarantine table (rejected records with
-    partition, offset and reason) under ``out_root``; returns the record count per written
-    table.  Typed tables keep redeliveries; the baseline counterparts get their own table."""
-    ts = _ts(spark, root)
-    counts = {}
-    for t in ALL_TOPICS:
-        raw = ts.raw(t)
-        typed = D.decode_baselines(raw) if t == BASELINE_TOPIC else D.decode_cdc(raw, t)
-        typed.write.mode("overwrite").parquet(f"{out_root}/{t}")
-        D.quarantine(raw, t).write.mode("overwrite").parquet(f"{out_root}/quarantine/{t}")
-        counts[t] = spark.read.parquet(f"{out_root}/{t}").count()
-        counts[f"quarantine/{t}"] = spark.read.parquet(f"{out_root}/quarantine/{t}").count()
-    cps = D.decode_baseline_counterparts(ts.baselines())
-    cps.write.mode("overwrite").parquet(f"{out_root}/baseline_counterparts")
-    counts["baseline_counterparts"] = spark.read.parquet(f"{out_root}/baseline_counterparts").count()
-    return counts

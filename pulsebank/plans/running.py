@@ -12,7 +12,7 @@ import tempfile
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.timeline import ORDER
@@ -54,17 +54,22 @@ def needed(steps: list[dict[str, Column | Running]], columns: Iterable[str], kno
     return kept[::-1], wanted
 
 
-def written_once(rows: DataFrame) -> DataFrame:
-    """Rows that several passes read, computed once and kept in the cluster's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder (`spark.checkpoint.dir`), which driver and executors share.
 
-    A session on one machine that names no folder (`spark.checkpoint.dir`) gets a temporary one.
-    """
-    context = rows.sparkSession.sparkContext
+    A session on one machine that names none gets a temporary one."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = rows.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pulsebank-"))
+    return (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()).rstrip("/")
+
+
+def written_once(rows: DataFrame) -> DataFrame:
+    """Rows that several passes read, computed once and kept in the cluster's checkpoint folder."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

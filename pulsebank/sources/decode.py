@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import parse as P
 from . import schemas as S
@@ -39,9 +40,20 @@ def _value_text() -> Column:
 
 
 def _bad_json() -> Column:
-    """True for invalid UTF-8, for text that is no JSON object, and for text after the object."""
-    ended = F.rtrim(F.regexp_replace(_value_text(), r"[\r\n\t]+$", "")).endswith("}")
-    return ~F.is_valid_utf8(_value_text()) | F.col("_j").isNull() | F.col("_j._corrupt").isNotNull() | ~ended
+    """True for invalid UTF-8 and for text that isn't exactly one JSON object."""
+    return ~F.is_valid_utf8(_value_text()) | F.col("_j").isNull()
+
+
+def _parse_object(schema: T.StructType) -> Column:
+    """The value as a struct; null unless it is one JSON object and nothing else.
+
+    Spark's parser stops after the first object and ignores what follows.  Read as the only element
+    of an array, with a field behind it, text after the object is an error or a second element."""
+    frame = T.StructType().add("only", T.ArrayType(schema)).add("end", "string").add("_corrupt", "string")
+    text = F.concat(F.lit('{"only":['), _value_text(), F.lit('],"end":"1"}'))
+    read = F.from_json(text, frame, {"columnNameOfCorruptRecord": "_corrupt"})
+    whole = read["_corrupt"].isNull() & (read["end"] == "1") & (F.size(read["only"]) == 1)
+    return F.when(whole, read["only"][0])
 
 
 def _last_of_each_name(entries: Column) -> Column:
@@ -82,7 +94,7 @@ def _convert(c: Column, kind: str) -> Column:
 
 def _with_outcome_cdc(raw: DataFrame, topic: str) -> DataFrame:
     fields = S.CDC_FIELDS[topic]
-    parsed = _parse_once(raw, F.from_json(_value_text(), S.cdc_json_schema(topic), {"columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = _parse_once(raw, _parse_object(S.cdc_json_schema(topic)))
     after = F.col("_j.after")
     key_json = next(f for f, out, _ in fields if out == S.KEY_FIELD[topic])
     time_fields = [f for f, _, k in fields if k == "time"]
@@ -134,7 +146,7 @@ def quarantine_cdc(raw: DataFrame, topic: str) -> DataFrame:
 
 
 def _with_outcome_baselines(raw: DataFrame) -> DataFrame:
-    parsed = _parse_once(raw, F.from_json(_value_text(), S.baseline_json_schema(), {"columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = _parse_once(raw, _parse_object(S.baseline_json_schema()))
     outcome = (
         F.when(F.col("value").isNull(), "tombstone")
         .when(_bad_json(), "bad_json")

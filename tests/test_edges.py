@@ -67,6 +67,16 @@ def test_latest_profile_has_later_side_updates(spark, data_dir):
     assert all(found[r.customer_id].ts == r.ts for r in hot)
 
 
+def test_only_one_whole_object_is_a_record(spark):
+    """Corrupted values, made up for the test, for all topics."""
+    for topic in J.ALL_TOPICS:
+        key = "record_id" if topic == "market_data" else "customer_id"
+        one = '{"customerId":"C1"}' if topic == "baselines" else '{"after":{"%s":"C1"}}' % key
+        bad = [one + ' {"x":1}', one + " tail}", f"{one},{one}", f'{one},"x":1', f"{one}}}", f"[{one}]", "", "null", "1", one[:-1]]
+        found = D.outcomes(_raw(spark, one, one + "\n \n", f" {one}", *bad), topic).orderBy("record_offset").collect()
+        assert [r.outcome for r in found] == ["ok"] * 3 + ["bad_json"] * len(bad), topic
+
+
 def test_trend_buckets_hold_their_first_instant(spark):
     as_of = 1_775_001_600_000
     ages = {1: 1, 7 * DAY: 2, 7 * DAY + 1: 4, 28 * DAY: 8, 90 * DAY: 16, 180 * DAY: 32, 0: 64, 180 * DAY + 1: 128}

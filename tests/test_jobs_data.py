@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsebank.config import ALL_TOPICS
 from pulsebank.plans import jobs as J
+from pulsebank.plans.audits import publish_tables
 
 COLUMNS = {
     "decode_transactions": "transaction_id account_id customer_id amount currency merchant_category channel counterpart_token description card_id transaction_ts value_date is_recurring pattern_phase record_partition record_offset record_ts",
@@ -64,10 +65,11 @@ def test_rule_rows_are_subsets_of_patterns(spark, root):
 
 
 def test_published_tables_and_quarantine(spark, root, tmp_path):
-    counts = J.publish_decoded(spark, root, str(tmp_path / "tables"))
+    out = str(tmp_path / "tables")
+    publish_tables(spark, root, out)
     rep = {(r["table_name"], r["outcome"]): r["records"] for r in J.quarantine_report(spark, root).collect()}
     for t in ALL_TOPICS:
-        assert counts[t] == rep.get((t, "ok"), 0)
+        assert spark.read.parquet(f"{out}/{t}").count() == rep.get((t, "ok"), 0)
         rejected = sum(rep.get((t, o), 0) for o in ("bad_json", "null_key", "bad_time"))
-        assert counts[f"quarantine/{t}"] == rejected
-    assert counts["baseline_counterparts"] > 0
+        assert spark.read.parquet(f"{out}/quarantine/{t}").count() == rejected
+    assert spark.read.parquet(f"{out}/baseline_counterparts").count() > 0
