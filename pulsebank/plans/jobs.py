@@ -625,9 +625,9 @@ def enrich(patterns: DataFrame, context: DataFrame) -> DataFrame:
     return SC.decide_scored(scored)
 
 
-def enriched_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Feature row with patterns, market context, scores and decision for every hot event."""
-    return enrich(patterns_frame(spark, root, *SC.REQUEST_FIELDS, *PROFILE_SNAPSHOT), market_context(spark, root))
+def enriched_frame(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Every hot event with profile snapshot, patterns, market context, scores, decision and the given profile columns."""
+    return enrich(patterns_frame(spark, root, *SC.REQUEST_FIELDS, *PROFILE_SNAPSHOT, *columns), market_context(spark, root))
 
 
 def enrich_events_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -637,7 +637,7 @@ def enrich_events_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Every enriched event as an output-topic message keyed by customer id."""
-    return SK.encode_enriched(enriched_frame(spark, root), PROFILE_SNAPSHOT)
+    return SK.encode_enriched(enriched_frame(spark, root, *TL.TXN_COLUMNS, *TL.APP_COLUMNS), PROFILE_SNAPSHOT)
 
 
 def profile_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,16 @@ def test_published_tables_and_quarantine(spark, root, tmp_path):
         rejected = sum(rep.get((t, o), 0) for o in ("bad_json", "null_key", "bad_time"))
         assert spark.read.parquet(f"{out}/quarantine/{t}").count() == rejected
     assert spark.read.parquet(f"{out}/baseline_counterparts").count() > 0
+
+
+def test_enriched_messages_carry_the_whole_event(spark, root):
+    value = F.col("value").cast("string")
+    rows = J.encode_enriched(spark, root).select(
+        "event_kind",
+        "event_id",
+        F.get_json_object(value, "$.event.transaction.transactionId").alias("transaction"),
+        F.get_json_object(value, "$.event.app.eventId").alias("app"),
+        F.get_json_object(value, "$.profileSnapshot.balance").alias("balance"),
+    ).collect()
+    assert len(rows) == J.hot_events(spark, root).count()
+    assert all((r.transaction if r.event_kind == "TRANSACTION" else r.app) == r.event_id and r.balance for r in rows)
