@@ -3,7 +3,7 @@ key and per-record outcome counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import decode as D
@@ -29,9 +29,9 @@ def cdc_unwrap(raw: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def cdc_changes(raw: DataFrame, topic: str) -> DataFrame:
+def cdc_changes(raw: DataFrame, topic: str, *more: str) -> DataFrame:
     """Readable change records of a topic as (table_name, key_text, after_json, deleted,
-    record order): tombstones and deletes are kept as deletions."""
+    record order): tombstones and deletes are kept as deletions.  `more` names raw columns to keep."""
     df = D.outcomes_frame(raw, topic).where(F.col("outcome") != "bad_json")
     deleted = F.col("outcome").isin("tombstone", "delete")
     return df.select(
@@ -42,6 +42,22 @@ def cdc_changes(raw: DataFrame, topic: str) -> DataFrame:
         "record_ts",
         "record_partition",
         "record_offset",
+        *more,
+    )
+
+
+def validity_periods(changes: DataFrame) -> DataFrame:
+    """When each image of a key was in force, from changes with their raw ``value``.
+
+    An image is in force until the key's next change; the last one has no end.  A redelivery of the
+    image in force changes nothing, and images that were replaced at once have no period."""
+    in_order = Window.partitionBy("table_name", "key_text").orderBy("record_ts", "record_partition", "record_offset")
+    # only the change before can be the same image: redeliveries in between are equal to it
+    same = ~F.col("deleted") & F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    kept = changes.withColumn("same", same).where("not same")
+    periods = kept.withColumn("valid_to", F.lead("record_ts").over(in_order)).where("not deleted")
+    return periods.where("valid_to is null or valid_to > record_ts").select(
+        "table_name", "key_text", F.col("record_ts").alias("valid_from"), "valid_to", "after_json"
     )
 
 
