@@ -1,8 +1,10 @@
 """Scorer failures and plan properties."""
 
 import json
+import math
 import os
 import sys
+import threading
 import time
 
 from pyspark import cloudpickle
@@ -62,3 +64,24 @@ def test_batch_decision_plan_has_no_python(spark, data_dir):
     plan = J.decide(spark, root)._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_scoring_leaves_other_columns_alone(spark):
+    df = spark.sql("select '{}' as request, double('NaN') as x, cast(null as int) as n, array('P-04') as patterns")
+    (row,) = SC.score_events(df, SC.PatternScorer()).collect()
+    assert math.isnan(row.x) and row.n is None and row.patterns == ["P-04"]
+    assert (row.intent_class, row.score_status) == ("ORDINARY", "OK")
+
+
+def test_scorer_that_only_computes_needs_no_threads():
+    class Scorer:
+        waits = False
+
+        def __call__(self, request):
+            if request == "bad":
+                raise ValueError(request)
+            time.sleep(0.1 if request == "slow" else 0)
+            return {"intentClass": str(threading.current_thread() is threading.main_thread())}
+
+    found = SC.ScoringCalls(Scorer(), 0.05, 4)(["a", "bad", "slow"])
+    assert [r[0] for r in found] == ["True", "UNKNOWN", "TIMEOUT"]
