@@ -10,6 +10,7 @@ import time
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from pulsebank.functions import rules as R
 from pulsebank.operators import scoring as SC
 from pulsebank.plans import jobs as J
 
@@ -85,3 +86,8 @@ def test_scorer_that_only_computes_needs_no_threads():
 
     found = SC.ScoringCalls(Scorer(), 0.05, 4)(["a", "bad", "slow"])
     assert [r[0] for r in found] == ["True", "UNKNOWN", "TIMEOUT"]
+
+
+def test_decision_looks_each_pattern_up_once():
+    assert str(R.decide_urgency(F.col("patterns"))).count("substring_index") == 1
+    assert str(R.decide_action(F.col("patterns"))).count("substring_index") == 1
