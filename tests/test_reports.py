@@ -166,3 +166,9 @@ def test_event_attributes_times_and_updates(spark):
     assert late == {"T1": int((DAY0 + DAY).timestamp() * 1000), "T2": 86_400_000, "E1": 86_400_000}
     found = {r.event_id: r.asDict() for r in TL.event_attributes(hot).collect()}
     assert found["T1"]["customer_id"] == "C1" and float(found["T1"]["amount"]) == -5.0 and found["E1"]["customer_id"] == "C2"
+
+
+def test_worklist_reads_decisions_once(spark):
+    rows = spark.createDataFrame([], "customer_id string, ts timestamp, patterns array<string>, urgency string, next_action string")
+    plan = MON.banker_worklist(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
