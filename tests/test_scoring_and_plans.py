@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pulsebank.functions import rules as R
 from pulsebank.operators import scoring as SC
 from pulsebank.plans import jobs as J
+from pulsebank.plans import profile as PF
+from pulsebank.streaming.jobs import no_records
+from pulsebank.streaming.profiles import decoded
 
 # the stub scorer below runs in Python workers, which do not import this test module
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -88,6 +91,22 @@ def test_scorer_that_only_computes_needs_no_threads():
     assert [r[0] for r in found] == ["True", "UNKNOWN", "TIMEOUT"]
 
 
+def test_join_with_counterparts_leaves_rule_inputs_behind(spark):
+    kinds = {"event_kind": "string", "event_id": "string", "customer_id": "string", "ts": "timestamp", "record_partition": "int"}
+    kinds |= {"record_offset": "bigint", "amount": "decimal(18,2)", "cp_version": "timestamp", "cards": PF.CARDS}
+    texts = ("active_pattern", "segment", "channel", "merchant_category", "counterpart_token")
+    flags = ("has_mortgage", "has_investments", "narrowing", "from_app", "is_cold_start")
+    kinds |= dict.fromkeys(texts, "string") | dict.fromkeys(flags, "boolean")
+    kinds = dict.fromkeys(J.pattern_columns(), "double") | kinds
+    profile = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    baselines = decoded(no_records(spark).withColumn("table_name", F.lit("baselines")), "baselines")
+    plan = J.with_patterns(profile, baselines).select("event_id", "patterns")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    dealt = plan.children().apply(0).output().mkString(" ")
+    assert "counterpart_token" in dealt and "cards" not in dealt and "balance_delta" not in dealt
+
+
 def test_decision_looks_each_pattern_up_once():
     assert str(R.decide_urgency(F.col("patterns"))).count("substring_index") == 1
     assert str(R.decide_action(F.col("patterns"))).count("substring_index") == 1
