@@ -6,6 +6,7 @@ import os
 import sys
 import threading
 import time
+import zlib
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -91,6 +92,17 @@ def test_scorer_that_only_computes_needs_no_threads():
     assert [r[0] for r in found] == ["True", "UNKNOWN", "TIMEOUT"]
 
 
+def test_a_cancelled_call_gives_its_place_free():
+    # made up: a service that stalls on every request but those that fail
+    scorer = SC.FaultyScorer(SC.PatternScorer(), fail_every=7, stall_every=1, stall_s=2.0)
+    requests = [json.dumps({"n": i}) for i in range(20)]
+    start = time.monotonic()
+    found = SC.ScoringCalls(scorer, 0.05, 2)(requests)
+    assert time.monotonic() - start < 1.9
+    failing = [zlib.crc32(r.encode()) % 7 == 0 for r in requests]
+    assert [r[0] for r in found] == ["UNKNOWN" if fails else "TIMEOUT" for fails in failing]
+
+
 def test_join_with_counterparts_leaves_rule_inputs_behind(spark):
     kinds = {"event_kind": "string", "event_id": "string", "customer_id": "string", "ts": "timestamp", "record_partition": "int"}
     kinds |= {"record_offset": "bigint", "amount": "decimal(18,2)", "cp_version": "timestamp", "cards": PF.CARDS}
