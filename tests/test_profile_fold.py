@@ -11,7 +11,10 @@ from decimal import Decimal
 import pytest
 
 from pulsebank.config import EPOCH_MS, KIND_RANK
-from pulsebank.plans.profile import build_profile
+from pulsebank.operators import baselines as BL
+from pulsebank.plans import running
+from pulsebank.plans.profile import build_profile, counterpart_matches
+from pulsebank.plans.running import Passes
 
 UTC = dt.timezone.utc
 BASE_MS = int(dt.datetime(2025, 1, 1, tzinfo=UTC).timestamp() * 1000)
@@ -458,3 +461,29 @@ def test_screens_average_goes_on_after_a_thousand_empty_sessions(spark):
     f = frames(spark, dict(tx=[], app=app, acc=[], crm=[], loan=[], card=[], cust=[], base=[]))
     got = {r["record_offset"]: r["screens_avg"] for r in build_profile(f["tx"], f["app"], columns=["screens_avg"]).select("record_offset", "screens_avg").collect()}
     assert (got[0], got[1]) == (5.0, 4.5) and close(got[1001], 1.0)
+
+
+def test_larger_passes_are_dealt_to_more_tasks(spark, monkeypatch):
+    f = frames(spark, make_data(3))
+    columns = ["counterpart_token", "cp_version", "balance", "wire_count", "amt30", "screens_avg", "last_update_ts"]
+
+    def found():
+        passes = Passes(spark)
+        inputs = {"accounts": f["acc"], "crm_profiles": f["crm"], "baselines": f["base"]}
+        profile = build_profile(f["tx"], f["app"], **inputs, columns=columns, passes=passes)
+        rows = counterpart_matches(profile, f["base"], passes.tasks).collect()
+        return passes.tasks, sorted(map(repr, rows))
+
+    usual, expected = found()
+    monkeypatch.setattr(running, "TASK_BYTES", 2000)
+    more, got = found()
+    assert usual is None and more > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert got == expected
+
+
+def test_a_customers_baselines_are_joined_by_slots_of_time(spark):
+    spans = spark.sql(
+        "select 'a' customer_id, timestamp_millis(begins) computed_at, timestamp_millis(ends) valid_to, array(0L, 1L, 3L) slots "
+        f"from values (null, {9 * EPOCH_MS}L), ({9 * EPOCH_MS}L, null) as x(begins, ends)"
+    )
+    assert sorted((r.computed_at is not None, r.slot) for r in BL.in_slots(spans).collect()) == [(False, 0), (False, 1), (True, 1), (True, 3)]
